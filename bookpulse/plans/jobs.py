@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse.operators import catalog, clouds, comments
+from bookpulse.operators import uploads as up
 from bookpulse.sources.tables import new_location, read_table, write_new
 
 
@@ -108,3 +109,47 @@ def keyword_cloud_job(spark, tables_dir):
 
 def recommended_tags_job(spark, tables_dir):
     return clouds.recommended_tags(_t(spark, tables_dir, "books_info"), _t(spark, tables_dir, "comments_tags"))
+
+
+# Staged uploads ------------------------------------------------------------------
+
+
+def valid_reviews_job(spark, tables_dir):
+    return up.valid_reviews(_t(spark, tables_dir, "reviews"))
+
+
+def invalid_reviews_job(spark, tables_dir):
+    """Quarantine: the rejected records are written to their own table."""
+    out = up.invalid_reviews(_t(spark, tables_dir, "reviews"))
+    return write_new(out, new_location(spark, "reviews_quarantine"))
+
+
+def review_validation_report_job(spark, tables_dir):
+    return up.review_validation_report(_t(spark, tables_dir, "reviews"))
+
+
+def upload_manifest_job(spark, tables_dir):
+    return up.upload_manifest(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "books_info"))
+
+
+def upload_history_job(spark, tables_dir):
+    return up.upload_history(_t(spark, tables_dir, "uploads"))
+
+
+def delete_uploads_job(spark, tables_dir):
+    """Delete failed uploads by book id; survivors go to new locations, then the report."""
+    report, ups, books, comms = up.delete_uploads(
+        _t(spark, tables_dir, "uploads"), _t(spark, tables_dir, "books_info"),
+        _t(spark, tables_dir, "comments_tags"),
+    )
+    report = write_new(report, new_location(spark, "delete_uploads_report"))
+    write_new(ups, new_location(spark, "uploads"))
+    write_new(books, new_location(spark, "books_info"))
+    write_new(comms, new_location(spark, "comments_tags"))
+    return report
+
+
+def merge_upload_status_job(spark, tables_dir):
+    reviews, books = _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "books_info")
+    merged = up.merge_upload_status(_t(spark, tables_dir, "uploads"), up.upload_manifest(reviews, books))
+    return write_new(merged, new_location(spark, "uploads_merged"))
