@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse.operators import catalog, clouds, comments
+from bookpulse.operators import prompts
 from bookpulse.operators import uploads as up
 from bookpulse.sources.tables import new_location, read_table, write_new
 
@@ -153,3 +154,41 @@ def merge_upload_status_job(spark, tables_dir):
     reviews, books = _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "books_info")
     merged = up.merge_upload_status(_t(spark, tables_dir, "uploads"), up.upload_manifest(reviews, books))
     return write_new(merged, new_location(spark, "uploads_merged"))
+
+
+# Prompts and generation results ------------------------------------------------------
+
+def tag_baskets_job(spark, tables_dir):
+    return prompts.tag_baskets(_t(spark, tables_dir, "tag_picks"))
+
+
+def build_prompts_job(spark, tables_dir):
+    return prompts.build_prompts(_t(spark, tables_dir, "prompt_requests"), _t(spark, tables_dir, "prompt_templates"))
+
+
+def generate_batch_job(spark, tables_dir, generator=prompts.outline_generator):
+    """Generate for every accepted request not yet in generation_results; store the rows.
+
+    The new rows are written once to a new results folder and read back, so the
+    generator is called exactly once per request.
+    """
+    out = prompts.generate_batch(
+        _t(spark, tables_dir, "prompt_requests"), _t(spark, tables_dir, "prompt_templates"),
+        generator, existing=_t(spark, tables_dir, "generation_results"),
+    )
+    return write_new(out, new_location(spark, "generation_results_new"))
+
+
+def generation_status_job(spark, tables_dir):
+    return prompts.generation_status(_t(spark, tables_dir, "generation_results"))
+
+
+def generation_history_job(spark, tables_dir):
+    return prompts.generation_history(_t(spark, tables_dir, "generation_results"))
+
+
+def delete_generation_results_job(spark, tables_dir):
+    report, survivors = prompts.delete_generation_results(_t(spark, tables_dir, "generation_results"))
+    report = write_new(report, new_location(spark, "delete_generation_results_report"))
+    write_new(survivors, new_location(spark, "generation_results"))
+    return report
