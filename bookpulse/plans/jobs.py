@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse.operators import catalog, clouds, comments
-from bookpulse.operators import prompts
+from bookpulse.operators import pages, prompts, snapshots
 from bookpulse.operators import uploads as up
 from bookpulse.sources.tables import new_location, read_table, write_new
 
@@ -192,3 +192,49 @@ def delete_generation_results_job(spark, tables_dir):
     report = write_new(report, new_location(spark, "delete_generation_results_report"))
     write_new(survivors, new_location(spark, "generation_results"))
     return report
+
+
+# Pages and snapshots -------------------------------------------------------------------
+
+def book_detail_job(spark, tables_dir):
+    return pages.book_detail(_t(spark, tables_dir, "books_info"), _t(spark, tables_dir, "comments_tags"))
+
+
+def write_snapshot_job(spark, tables_dir):
+    """Pack every scope's cloud and store it, partitioned by type."""
+    out = snapshots.write_snapshot(_t(spark, tables_dir, "comments_tags"), _t(spark, tables_dir, "uploads"))
+    written = write_new(out, new_location(spark, "cloud_snapshots"), partition_by=["type"])
+    return written.select(*snapshots.SNAPSHOT_COLUMNS)
+
+
+def fresh_snapshots_job(spark, tables_dir):
+    return snapshots.fresh_snapshots(_t(spark, tables_dir, "cloud_snapshots"))
+
+
+def stale_snapshot_scopes_job(spark, tables_dir):
+    return snapshots.stale_snapshot_scopes(
+        _t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "uploads"), _t(spark, tables_dir, "books_info"))
+
+
+def refresh_snapshots_job(spark, tables_dir):
+    out = snapshots.refresh_snapshots(
+        _t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "comments_tags"),
+        _t(spark, tables_dir, "uploads"), _t(spark, tables_dir, "books_info"))
+    written = write_new(out, new_location(spark, "cloud_snapshots_refreshed"), partition_by=["type"])
+    return written.select(*snapshots.SNAPSHOT_COLUMNS)
+
+
+def home_cloud_job(spark, tables_dir):
+    return snapshots.home_cloud(_t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "comments_tags"))
+
+
+def book_cloud_cached_job(spark, tables_dir):
+    return snapshots.book_cloud_cached(
+        _t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "comments_tags"),
+        _t(spark, tables_dir, "books_info"))
+
+
+def upload_cloud_cached_job(spark, tables_dir):
+    return snapshots.upload_cloud_cached(
+        _t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "comments_tags"),
+        _t(spark, tables_dir, "uploads"))
