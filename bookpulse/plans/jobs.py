@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse.operators import catalog, clouds, comments
-from bookpulse.operators import pages, prompts, snapshots
+from bookpulse.operators import pages, prompts, snapshots, text
 from bookpulse.operators import uploads as up
 from bookpulse.sources.tables import new_location, read_table, write_new
 
@@ -238,3 +238,66 @@ def upload_cloud_cached_job(spark, tables_dir):
     return snapshots.upload_cloud_cached(
         _t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "comments_tags"),
         _t(spark, tables_dir, "uploads"))
+
+
+# Text --------------------------------------------------------------------------------
+
+def _comment_tokens(spark, tables_dir):
+    return text.tokenize(text.documents(_t(spark, tables_dir, "comments_tags")))
+
+
+def _content_tokens(spark, tables_dir):
+    return text.remove_stopwords(_comment_tokens(spark, tables_dir), _t(spark, tables_dir, "stopwords"))
+
+
+def tokenize_job(spark, tables_dir):
+    return _comment_tokens(spark, tables_dir)
+
+
+def remove_stopwords_job(spark, tables_dir):
+    return _content_tokens(spark, tables_dir)
+
+
+def extract_keywords_tfidf_job(spark, tables_dir):
+    return text.extract_keywords_tfidf(_content_tokens(spark, tables_dir))
+
+
+def extract_keywords_textrank_job(spark, tables_dir):
+    return text.extract_keywords_textrank(_content_tokens(spark, tables_dir))
+
+
+def summarize_job(spark, tables_dir):
+    docs = text.documents(_t(spark, tables_dir, "comments_tags"))
+    return text.summarize(docs, _t(spark, tables_dir, "stopwords"))
+
+
+def dependency_labels_job(spark, tables_dir):
+    return text.dependency_labels(_t(spark, tables_dir, "parsed_tokens"), _t(spark, tables_dir, "comments_tags"))
+
+
+def dependency_labels_word_job(spark, tables_dir):
+    return text.dependency_labels(
+        _t(spark, tables_dir, "parsed_tokens"), _t(spark, tables_dir, "comments_tags"), match="word")
+
+
+def noun_phrase_labels_job(spark, tables_dir):
+    return text.noun_phrase_labels(_t(spark, tables_dir, "parsed_tokens"))
+
+
+def merge_labels_job(spark, tables_dir):
+    return text.merge_labels(_t(spark, tables_dir, "parsed_tokens"), _t(spark, tables_dir, "comments_tags"))
+
+
+def train_sentiment_job(spark, tables_dir):
+    comments = _t(spark, tables_dir, "comments_tags")
+    return text.train_sentiment(text.stored_training_set(comments), _t(spark, tables_dir, "stopwords"))
+
+
+def classify_sentiment_job(spark, tables_dir):
+    stop = _t(spark, tables_dir, "stopwords")
+    model = text.train_sentiment(text.stored_training_set(_t(spark, tables_dir, "comments_tags")), stop)
+    return text.classify_sentiment(_t(spark, tables_dir, "reviews"), model, stop)
+
+
+def annotate_reviews_job(spark, tables_dir):
+    return text.annotate_reviews(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "stopwords"))
