@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bookpulse.operators import catalog, clouds, comments
 from bookpulse.operators import pages, prompts, snapshots, text
 from bookpulse.operators import uploads as up
-from bookpulse.sources.tables import new_location, read_table, write_new
+from bookpulse.plans.ingest import ingest_staged_reviews
+from bookpulse.sources.tables import append_table, new_location, read_table, write_new
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -301,3 +302,20 @@ def classify_sentiment_job(spark, tables_dir):
 
 def annotate_reviews_job(spark, tables_dir):
     return text.annotate_reviews(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "stopwords"))
+
+
+def ingest_staged_reviews_job(spark, tables_dir):
+    """Ingest staged records; comments and new books land partitioned by file_id.
+
+    Dynamic partition overwrite makes a rerun of the same file_id replace its rows.
+    The merged uploads table goes to a new location. Returns the comment rows written.
+    """
+    comments, new_books, merged = ingest_staged_reviews(
+        _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "books_info"),
+        _t(spark, tables_dir, "uploads"), _t(spark, tables_dir, "stopwords"))
+    root = new_location(spark, "ingest")
+    append_table(comments, f"{root}/comments_tags", partition_by=["file_id"])
+    append_table(new_books, f"{root}/books_info", partition_by=["file_id"])
+    write_new(merged, f"{root}/uploads")
+    written = spark.read.parquet(f"{root}/comments_tags")
+    return written.select(*comments.columns)
