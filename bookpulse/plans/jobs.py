@@ -14,6 +14,7 @@ from bookpulse.operators import catalog, clouds, comments
 from bookpulse.operators import pages, prompts, snapshots, text
 from bookpulse.operators import uploads as up
 from bookpulse.plans.ingest import ingest_staged_reviews
+from bookpulse.sources import landing
 from bookpulse.sources.tables import append_table, new_location, read_table, write_new
 
 
@@ -319,3 +320,13 @@ def ingest_staged_reviews_job(spark, tables_dir):
     write_new(merged, f"{root}/uploads")
     written = spark.read.parquet(f"{root}/comments_tags")
     return written.select(*comments.columns)
+
+
+# Landing files ---------------------------------------------------------------------------
+
+def profile_landing_files_job(spark, tables_dir):
+    return landing.profile_landing_files(_t(spark, tables_dir, "landing_files"))
+
+
+def parse_landing_files_job(spark, tables_dir):
+    return landing.parse_landing_files(_t(spark, tables_dir, "landing_files"))

@@ -25,6 +25,9 @@ def spark():
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
+    from bookpulse.session import ship_package
+
+    ship_package(session, os.path.join(scratch, "pyfiles"))
     yield session
     session.stop()
 
