@@ -15,7 +15,10 @@ from bookpulse.operators import pages, prompts, snapshots, text
 from bookpulse.operators import uploads as up
 from bookpulse.plans.ingest import ingest_staged_reviews
 from bookpulse.sources import landing
-from bookpulse.sources.tables import append_table, new_location, read_table, write_new
+from bookpulse.streaming import aggregates as stream_aggs
+from bookpulse.streaming import records as stream_records
+from bookpulse.streaming.common import stream_table
+from bookpulse.sources.tables import SCHEMAS, append_table, new_location, read_table, table_path, write_new
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -318,7 +321,7 @@ def ingest_staged_reviews_job(spark, tables_dir):
     append_table(comments, f"{root}/comments_tags", partition_by=["file_id"])
     append_table(new_books, f"{root}/books_info", partition_by=["file_id"])
     write_new(merged, f"{root}/uploads")
-    written = spark.read.parquet(f"{root}/comments_tags")
+    written = spark.read.schema(SCHEMAS["comments_tags"]).parquet(f"{root}/comments_tags")
     return written.select(*comments.columns)
 
 
@@ -330,3 +333,74 @@ def profile_landing_files_job(spark, tables_dir):
 
 def parse_landing_files_job(spark, tables_dir):
     return landing.parse_landing_files(_t(spark, tables_dir, "landing_files"))
+
+
+# Streams ------------------------------------------------------------------------------------
+# Each job streams one stored table (its file selected by name) from a fresh checkpoint,
+# runs until it has caught up, and returns the maintained result.
+
+def _stream(spark, tables_dir, name):
+    return stream_table(spark, tables_dir, name, pattern=f"{name}.parquet")
+
+
+def stream_sentiment_stats_job(spark, tables_dir):
+    root = new_location(spark, "stream_sentiment_stats")
+    stream_aggs.sentiment_counts_stream(_stream(spark, tables_dir, "comments_tags"), f"{root}/state", f"{root}/cp")
+    return stream_aggs.read_sentiment_stats(spark, f"{root}/state", _t(spark, tables_dir, "books_info"))
+
+
+def stream_global_tag_cloud_job(spark, tables_dir):
+    root = new_location(spark, "stream_global_tag_cloud")
+    stream_aggs.tag_book_stream(_stream(spark, tables_dir, "comments_tags"), f"{root}/state", f"{root}/cp")
+    return stream_aggs.read_global_tag_cloud(spark, f"{root}/state")
+
+
+def stream_book_tag_cloud_job(spark, tables_dir):
+    root = new_location(spark, "stream_book_tag_cloud")
+    stream_aggs.tag_book_stream(_stream(spark, tables_dir, "comments_tags"), f"{root}/state", f"{root}/cp")
+    return stream_aggs.read_book_tag_cloud(spark, f"{root}/state")
+
+
+def stream_upload_manifest_job(spark, tables_dir):
+    root = new_location(spark, "stream_upload_manifest")
+    stream_aggs.manifest_stream(_stream(spark, tables_dir, "reviews"), f"{root}/state", f"{root}/cp")
+    return stream_aggs.read_upload_manifest(spark, f"{root}/state", _t(spark, tables_dir, "books_info"))
+
+
+def stream_tag_baskets_job(spark, tables_dir):
+    root = new_location(spark, "stream_tag_baskets")
+    stream_records.tag_picks_stream(_stream(spark, tables_dir, "tag_picks"), f"{root}/picks", f"{root}/cp")
+    return stream_records.read_tag_baskets(spark, f"{root}/picks")
+
+
+def stream_generate_requests_job(spark, tables_dir, generator=prompts.outline_generator):
+    root = new_location(spark, "stream_generate_requests")
+    stream_records.generate_requests_stream(
+        _stream(spark, tables_dir, "prompt_requests"), _t(spark, tables_dir, "prompt_templates"),
+        f"{root}/results", f"{root}/cp", generator)
+    cols = [c.split(" ")[0] for c in prompts.RESULT_SCHEMA.split(", ")]
+    return spark.read.schema(prompts.RESULT_SCHEMA).parquet(f"{root}/results").select(*cols)
+
+
+def _frozen_statistics(spark, tables_dir, root):
+    """Keyword weights and sentiment model from stored comments, written before a stream starts."""
+    idf, model = text.frozen_statistics(_t(spark, tables_dir, "comments_tags"), _t(spark, tables_dir, "stopwords"))
+    return write_new(idf, f"{root}/idf"), write_new(model, f"{root}/model")
+
+
+def annotate_reviews_stream_job(spark, tables_dir):
+    root = new_location(spark, "annotate_reviews_stream")
+    idf, model = _frozen_statistics(spark, tables_dir, root)
+    stream_records.annotate_stream(
+        _stream(spark, tables_dir, "reviews"), _t(spark, tables_dir, "stopwords"), idf, model,
+        f"{root}/annotated", f"{root}/cp")
+    return spark.read.parquet(f"{root}/annotated").drop("batch_id")
+
+
+def ingest_landing_stream_job(spark, tables_dir):
+    root = new_location(spark, "ingest_landing_stream")
+    idf, model = _frozen_statistics(spark, tables_dir, root)
+    stream_records.ingest_landing_stream(
+        _stream(spark, tables_dir, "landing_files"), _t(spark, tables_dir, "books_info"),
+        _t(spark, tables_dir, "stopwords"), idf, model, f"{root}/tables", f"{root}/cp")
+    return stream_records.read_manifest(spark, f"{root}/tables")
