@@ -128,35 +128,77 @@ def textrank_scores(tokens: list[str], damping: float = 0.85, tol: float = 1e-13
     return dict(zip(nodes, s.tolist()))
 
 
-def _textrank_group(top_n: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        scores = textrank_scores(pdf["token"].tolist())
-        ordered = sorted(scores.items(), key=lambda kv: -kv[1])
-        # Scores within 1e-9 of each other tie; ties go by token.
-        groups, out = [], []
-        for tok, sc in ordered:
-            if groups and abs(groups[-1][-1][1] - sc) <= 1e-9:
-                groups[-1].append((tok, sc))
-            else:
-                groups.append([(tok, sc)])
-        for g in groups:
-            out.extend(sorted(g, key=lambda kv: kv[0]))
-        out = out[:top_n]
-        return pd.DataFrame({
-            "id": [int(pdf["id"].iloc[0])] * len(out),
-            "rank": list(range(1, len(out) + 1)),
-            "keyword": [t for t, _ in out],
-            "score": [float(sc) for _, sc in out],
-        })
+def _rank_textrank(pdf: pd.DataFrame, top_n: int, damping: float = 0.85, tol: float = 1e-13,
+                   max_iter: int = 10_000) -> pd.DataFrame:
+    """TextRank for every document in ``pdf`` (rows sorted by id, pos) in one fixed point.
+
+    Documents form disjoint blocks of one graph, so a single vectorised iteration
+    solves them all; each block converges as it would alone.
+    """
+    ids = pdf["id"].to_numpy()
+    node = pdf.groupby(["id", "token"], sort=False).ngroup().to_numpy()
+    n = int(node.max()) + 1 if len(node) else 0
+    same_doc = ids[:-1] == ids[1:]
+    a, b = node[:-1], node[1:]
+    keep = same_doc & (a != b)
+    src = np.concatenate([a[keep], b[keep]])
+    dst = np.concatenate([b[keep], a[keep]])
+    strength = np.bincount(src, minlength=n).astype(float)
+    s = np.full(n, 1 - damping)
+    if len(src):
+        share = 1.0 / strength[dst]
+        for _ in range(max_iter):
+            nxt = (1 - damping) + damping * np.bincount(src, weights=share * s[dst], minlength=n)
+            done = np.max(np.abs(nxt - s)) < tol
+            s = nxt
+            if done:
+                break
+    first = np.unique(node, return_index=True)[1]
+    nodes = pd.DataFrame({"id": ids[first], "keyword": pdf["token"].to_numpy()[first], "score": s})
+    nodes = nodes.sort_values(["id", "score"], ascending=[True, False], kind="mergesort")
+    # Scores within 1e-9 of the previous one tie; ties go by token.
+    new_doc = nodes["id"].ne(nodes["id"].shift())
+    gap = nodes["score"].shift() - nodes["score"] > 1e-9
+    nodes["_cluster"] = (new_doc | gap).cumsum()
+    nodes = nodes.sort_values(["id", "_cluster", "keyword"], kind="mergesort")
+    nodes["rank"] = nodes.groupby("id").cumcount() + 1
+    out = nodes[nodes["rank"] <= top_n]
+    return pd.DataFrame({
+        "id": out["id"].astype("int64"), "rank": out["rank"].astype("int32"),
+        "keyword": out["keyword"], "score": out["score"].astype("float64"),
+    })
+
+
+def _textrank_partition(top_n: int):
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf["id"].iloc[-1]
+            ready, carry = pdf[pdf["id"] != last], pdf[pdf["id"] == last]
+            if len(ready):
+                yield _rank_textrank(ready, top_n)
+        if carry is not None and len(carry):
+            yield _rank_textrank(carry, top_n)
 
     return run
 
 
 def extract_keywords_textrank(tokens: DataFrame, top_n: int = 5) -> DataFrame:
-    """Per document, the top_n tokens by TextRank over adjacent-token co-occurrence."""
-    return tokens.select("id", "pos", "token").groupBy("id").applyInPandas(
-        _textrank_group(top_n), TEXTRANK_SCHEMA)
+    """Per document, the top_n tokens by TextRank over adjacent-token co-occurrence.
+
+    Tokens are hash-partitioned by document and sorted by (id, pos); each Arrow
+    batch is solved at once, and a document cut by a batch edge is carried over.
+    """
+    return (
+        tokens.select("id", "pos", "token")
+        .repartition("id")
+        .sortWithinPartitions("id", "pos")
+        .mapInPandas(_textrank_partition(top_n), TEXTRANK_SCHEMA)
+    )
 
 
 # Summaries ----------------------------------------------------------------------
