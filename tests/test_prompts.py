@@ -102,3 +102,12 @@ def test_generate_batch_captures_failures(spark, sf_dir):
         else:
             assert r.status == "failed" and r.content is None and r.error
     assert not calls
+
+
+def test_tag_baskets_bucket_size_does_not_matter(spark, data_root):
+    from bookpulse.sources.tables import read_table
+
+    picks = read_table(spark, f"{data_root}/odd", "tag_picks")
+    day = prompts.tag_baskets(picks).collect()
+    small = prompts.tag_baskets(picks, bucket_seconds=600).collect()
+    assert rows_of(day) == rows_of(small)
