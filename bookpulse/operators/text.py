@@ -31,9 +31,26 @@ CONTENT_POS_PREFIXES = ("N", "V", "JJ")
 
 # Tokens ------------------------------------------------------------------------
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into the session's shuffle partition count.
+
+    Text work costs far more CPU per byte than the bytes shuffled, so it is spread
+    over every task slot instead of letting adaptive execution merge a small
+    shuffle into a few partitions. Used on shuffles the job needs anyway (dedupe).
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def documents(comments: DataFrame) -> DataFrame:
     """One (id, content) per distinct seq; rows sharing a seq are copies."""
-    return comments.select(F.col("seq").alias("id"), "content").dropDuplicates(["id"])
+    return spread(comments.select(F.col("seq").alias("id"), "content"), "id").dropDuplicates(["id"])
+
+
+def distinct_texts(df: DataFrame, text_col: str = "content") -> DataFrame:
+    """Each distinct text once, as (content, id = xxhash64(content)), spread over tasks."""
+    texts = df.select(F.col(text_col).alias("content")).withColumn("id", F.xxhash64("content"))
+    return spread(texts, "id").dropDuplicates(["id", "content"])
 
 
 def tokenize(docs: DataFrame, text_col: str = "content", lowercase: bool = True) -> DataFrame:
@@ -209,34 +226,32 @@ def summarize(docs: DataFrame, stopwords: DataFrame, n: int = 2, delimiter: str
 
     Centrality of a sentence is the sum over other sentences of shared terms,
     computed as sum over its terms of (sentences holding the term - 1), so no
-    sentence pairs are ever formed.
+    sentence pairs are ever formed. After documents are spread by id, every step
+    is keyed by id (a window over (id, term), aggregates by (id, sentence)), so the
+    job needs no shuffle beyond that one and no join except the broadcast stop list.
     """
     s = ustrip(F.col(text_col))
-    base = docs.select("id", s.alias("_s"))
-    short = (F.length("_s") < 10) | (count_occurrences(F.col("_s"), delimiter) < 2)
-    simple = base.where(short).select("id", F.col("_s").alias("summary"))
-    long_docs = base.where(~short)
-
-    sentences = long_docs.select(
-        "id", F.posexplode(F.split("_s", re.escape(delimiter), -1)).alias("sidx", "_raw")
-    ).select("id", "sidx", ustrip(F.col("_raw")).alias("sentence")).where(F.length("sentence") > 0)
-    terms = remove_stopwords(
-        sentences.select("id", "sidx", F.posexplode(token_array(F.col("sentence"))).alias("_p", "token")),
-        stopwords,
-    ).select("id", "sidx", "token").distinct()
-    spread = terms.groupBy("id", "token").agg(F.count(F.lit(1)).alias("holders"))
-    centrality = terms.join(spread, ["id", "token"]).groupBy("id", "sidx").agg(
-        F.sum(F.col("holders") - 1).alias("centrality"))
-    ranked = sentences.join(centrality, ["id", "sidx"], "left").withColumn(
-        "centrality", F.coalesce("centrality", F.lit(0)))
+    short = (F.length(s) < 10) | (count_occurrences(s, delimiter) < 2)
+    pieces = F.filter(F.transform(F.split(s, re.escape(delimiter), -1), ustrip), lambda x: F.length(x) > 0)
+    base = spread(docs.select("id", s.alias("_s"), short.alias("_short"),
+                              F.when(~short, pieces).alias("_pieces")), "id")
+    sentences = base.select("id", "_s", "_short", F.posexplode_outer("_pieces").alias("sidx", "sentence"))
+    terms = sentences.select(
+        "*", F.explode_outer(F.array_distinct(token_array(F.col("sentence")))).alias("token"))
+    stop = F.broadcast(stop_list(stopwords).withColumn("_stop", F.lit(True)))
+    terms = terms.join(stop, terms["token"] == stop["word"], "left").drop("word")
+    is_term = F.col("token").isNotNull() & F.col("_stop").isNull()
+    holders = F.count(F.when(is_term, F.lit(1))).over(Window.partitionBy("id", "token"))
+    terms = terms.withColumn("_gain", F.when(is_term, holders - 1).otherwise(0))
+    scored = terms.groupBy("id", "_s", "_short", "sidx", "sentence").agg(F.sum("_gain").alias("centrality"))
     w = Window.partitionBy("id").orderBy(F.col("centrality").desc(), "sidx")
-    chosen = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    joined = chosen.groupBy("id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("sidx", "sentence"))),
-                                 lambda x: F.concat(x["sentence"], F.lit(delimiter))), "").alias("summary"))
-    long_out = long_docs.select("id").join(joined, "id", "left").select(
-        "id", F.coalesce("summary", F.lit("")).alias("summary"))
-    return simple.unionByName(long_out)
+    ranked = scored.withColumn("_r", F.row_number().over(w)).where(
+        (F.col("_r") <= n) | F.col("sentence").isNull())
+    joined = ranked.groupBy("id", "_s", "_short").agg(
+        F.array_sort(F.collect_list(F.when(F.col("sentence").isNotNull(), F.struct("sidx", "sentence"))))
+        .alias("_chosen"))
+    text = F.array_join(F.transform("_chosen", lambda x: F.concat(x["sentence"], F.lit(delimiter))), "")
+    return joined.select("id", F.when(F.col("_short"), F.col("_s")).otherwise(text).alias("summary"))
 
 
 # Parser-based labels ---------------------------------------------------------------
@@ -348,15 +363,15 @@ def train_sentiment(labelled: DataFrame, stopwords: DataFrame) -> DataFrame:
     ``labelled`` holds (id, content, class) with class 'positive' or 'negative'.
     Output rows: (class, token, log_prob); token NULL is the class prior.
     """
-    docs = labelled.dropDuplicates(["id"])
+    docs = spread(labelled, "id").dropDuplicates(["id"])
     toks = remove_stopwords(tokenize(docs.select("id", "content")), stopwords)
     per_token = toks.join(docs.select("id", "class"), "id").groupBy("token").agg(
         F.count_if(F.col("class") == "positive").alias("cp"),
         F.count_if(F.col("class") == "negative").alias("cn"),
     )
-    vocab = per_token.select(F.count(F.lit(1))).scalar()
-    tot_p = per_token.select(F.sum("cp")).scalar()
-    tot_n = per_token.select(F.sum("cn")).scalar()
+    totals = per_token.select(F.struct(
+        F.count(F.lit(1)).alias("vocab"), F.sum("cp").alias("tot_p"), F.sum("cn").alias("tot_n"))).scalar()
+    vocab, tot_p, tot_n = totals["vocab"], totals["tot_p"], totals["tot_n"]
     rows = per_token.select(
         "token",
         F.explode(F.array(
@@ -389,19 +404,34 @@ def rating_training_set(reviews: DataFrame) -> DataFrame:
         F.col("seq").alias("id"), "content", F.when(r >= 4, "positive").otherwise("negative").alias("class"))
 
 
-def score_texts(texts: DataFrame, model: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """(id, score): positive minus negative log posterior, tokens outside the model ignored."""
+def model_weights(model: DataFrame) -> tuple[Column, DataFrame]:
+    """(prior difference as a scalar, (token, d) with d = positive - negative log_prob)."""
     priors = model.where(F.col("token").isNull())
     prior_diff = priors.select(
         F.sum(F.when(F.col("class") == "positive", F.col("log_prob")).otherwise(-F.col("log_prob")))).scalar()
     diffs = model.where(F.col("token").isNotNull()).groupBy("token").agg(
         F.sum(F.when(F.col("class") == "positive", F.col("log_prob")).otherwise(-F.col("log_prob"))).alias("d"))
-    tf = term_frequencies(remove_stopwords(tokenize(texts.select("id", "content")), stopwords))
+    return prior_diff, diffs
+
+
+def score_frequencies(ids: DataFrame, tf: DataFrame, model: DataFrame) -> DataFrame:
+    """(id, score) from (id, token, tf); tokens outside the model are ignored.
+
+    Term frequencies are per (document, token), so a very common token adds one
+    row per document to the join with the model, not one per occurrence.
+    """
+    prior_diff, diffs = model_weights(model)
     sums = tf.join(diffs, "token").groupBy("id").agg(F.sum(F.col("tf") * F.col("d")).alias("s"))
-    return texts.select("id").join(sums, "id", "left").select(
+    return ids.select("id").join(sums, "id", "left").select(
         "id", (prior_diff + F.coalesce("s", F.lit(0.0))).alias("score"))
 
 
+def score_texts(texts: DataFrame, model: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """(id, score): positive minus negative log posterior, tokens outside the model ignored."""
+    tf = term_frequencies(remove_stopwords(tokenize(texts.select("id", "content")), stopwords))
+    return score_frequencies(texts, tf, model)
+
+
 def classify_sentiment(reviews: DataFrame, model: DataFrame, stopwords: DataFrame) -> DataFrame:
     """(seq, sentiment, score) for valid staged reviews; '' and NULL score for blank text.
 
@@ -411,8 +441,7 @@ def classify_sentiment(reviews: DataFrame, model: DataFrame, stopwords: DataFram
     from bookpulse.operators.uploads import valid_reviews
 
     valid = valid_reviews(reviews).select("seq", "content", is_blank(F.col("content")).alias("_blank"))
-    texts = valid.where(~F.col("_blank")).select("content").distinct().withColumn(
-        "id", F.xxhash64("content"))
+    texts = distinct_texts(valid.where(~F.col("_blank")))
     scores = score_texts(texts, model, stopwords).join(texts, "id").select("content", "score")
     j = valid.join(scores, "content", "left")
     return j.select(
@@ -444,18 +473,22 @@ def annotate_reviews(reviews: DataFrame, stopwords: DataFrame, idf: DataFrame |
     from bookpulse.operators.uploads import valid_reviews
 
     valid = valid_reviews(reviews)
-    texts = valid.where(~is_blank(F.col("content"))).select("content").distinct().withColumn(
-        "id", F.xxhash64("content"))
+    texts = distinct_texts(valid.where(~is_blank(F.col("content"))))
+    toks = remove_stopwords(tokenize(texts, lowercase=False), stopwords, compare_lower=True)
+    tf = term_frequencies(toks)
     if idf is None:
-        idf = keyword_statistics(texts, stopwords)
+        idf = idf_table(tf)
     if model is None:
         model = train_sentiment(rating_training_set(reviews), stopwords)
-    toks = remove_stopwords(tokenize(texts, lowercase=False), stopwords, compare_lower=True)
-    kws = extract_keywords_tfidf(toks, top_n, idf=idf).groupBy("id").agg(
+    n_docs = idf.select(F.max("n_docs")).scalar()
+    weighted = tf.join(idf.select("token", "idf"), "token", "left").withColumn(
+        "score", F.col("tf") * F.coalesce("idf", F.ln(F.lit(1.0) * n_docs)))
+    kws = _top_per_doc(weighted, top_n).groupBy("id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "keyword"))), lambda x: x["keyword"])
         .alias("keywords"))
     summaries = summarize(texts, stopwords)
-    scores = score_texts(texts, model, stopwords)
+    lower_tf = tf.groupBy("id", F.lower("token").alias("token")).agg(F.sum("tf").alias("tf"))
+    scores = score_frequencies(texts, lower_tf, model)
     annotated = (
         texts.join(summaries, "id", "left").join(kws, "id", "left").join(scores, "id", "left")
         .select(
