@@ -18,7 +18,7 @@ from bookpulse.sources import landing
 from bookpulse.streaming import aggregates as stream_aggs
 from bookpulse.streaming import records as stream_records
 from bookpulse.streaming.common import stream_table
-from bookpulse.sources.tables import SCHEMAS, append_table, new_location, read_table, table_path, write_new
+from bookpulse.sources.tables import SCHEMAS, append_table, new_location, read_table, write_new
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -144,7 +144,10 @@ def py_dep_labels(tables, match):
     kws = {r["seq"]: r["keywords"] or [] for r in load(tables, "comments_tags")}
     at = {(r["id"], r["pos"]): r for r in parsed}
     out = set()
-    content = lambda t: t is not None and t.startswith(("N", "V", "JJ"))
+
+    def content(tag):
+        return tag is not None and tag.startswith(("N", "V", "JJ"))
+
     for r in parsed:
         for ai, arc in enumerate(r["arcs"] or [], start=1):
             h = arc["head"]
