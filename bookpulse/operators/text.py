@@ -60,6 +60,37 @@ def tokenize(docs: DataFrame, text_col: str = "content", lowercase: bool = True)
     ).select("id", (F.col("_p") + 1).cast("int").alias("pos"), "token")
 
 
+PARSED_SCHEMA = (
+    "id long, pos int, token string, pos_tag string, arcs array<struct<head:int,rel:string>>"
+)
+
+
+def parse_with(docs: DataFrame, annotator, text_col: str = "content") -> DataFrame:
+    """Run a caller-supplied parser over (id, text), giving the parsed-token table.
+
+    ``annotator(text) -> [(token, pos_tag, [(head, rel), ...]), ...]`` with heads
+    1-based and 0 the root. It runs in ``mapInPandas`` on Arrow batches, one call
+    per text; load any model once per task inside the callable (e.g. a cached
+    module-level loader).
+    """
+
+    def run(batches):
+        for pdf in batches:
+            ids, pos, toks, tags, arcs = [], [], [], [], []
+            for doc_id, text_value in zip(pdf["id"], pdf[text_col]):
+                if text_value is None:
+                    continue
+                for p, (tok, tag, doc_arcs) in enumerate(annotator(text_value), start=1):
+                    ids.append(int(doc_id))
+                    pos.append(p)
+                    toks.append(tok)
+                    tags.append(tag)
+                    arcs.append([{"head": int(h), "rel": r} for h, r in (doc_arcs or [])])
+            yield pd.DataFrame({"id": ids, "pos": pos, "token": toks, "pos_tag": tags, "arcs": arcs})
+
+    return docs.select("id", text_col).mapInPandas(run, PARSED_SCHEMA)
+
+
 def stop_list(stopwords: DataFrame) -> DataFrame:
     """Stop words trimmed and lower-cased, empty lines dropped, one row each.
 
