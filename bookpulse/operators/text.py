@@ -86,7 +86,8 @@ def parse_with(docs: DataFrame, annotator, text_col: str = "content") -> DataFra
                     toks.append(tok)
                     tags.append(tag)
                     arcs.append([{"head": int(h), "rel": r} for h, r in (doc_arcs or [])])
-            yield pd.DataFrame({"id": ids, "pos": pos, "token": toks, "pos_tag": tags, "arcs": arcs})
+            if ids:
+                yield pd.DataFrame({"id": ids, "pos": pos, "token": toks, "pos_tag": tags, "arcs": arcs})
 
     return docs.select("id", text_col).mapInPandas(run, PARSED_SCHEMA)
 

@@ -54,4 +54,4 @@ def test_parse_with_feeds_noun_phrases(spark):
     parsed = text.parse_with(docs, fake_parser)
     assert parsed.count() == 3
     labels = sorted(r.label for r in text.noun_phrase_labels(parsed).collect())
-    assert labels == ["猫狗", "狗鱼"]
+    assert labels == sorted(["猫狗", "狗鱼"])
