@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from bookpulse.functions.text import count_occurrences, is_blank, token_array, ustrip
 from bookpulse.operators.comments import NEGATIVE, POSITIVE
+from bookpulse.sources.tables import materialize
 
 LABEL_MIN, LABEL_MAX = 2, 8
 LABEL_FORBIDDEN = "，。：；、"  # label text may not hold these full-width marks
@@ -397,10 +398,10 @@ def train_sentiment(labelled: DataFrame, stopwords: DataFrame) -> DataFrame:
     """
     docs = spread(labelled, "id").dropDuplicates(["id"])
     toks = remove_stopwords(tokenize(docs.select("id", "content")), stopwords)
-    per_token = toks.join(docs.select("id", "class"), "id").groupBy("token").agg(
+    per_token = materialize(toks.join(docs.select("id", "class"), "id").groupBy("token").agg(
         F.count_if(F.col("class") == "positive").alias("cp"),
         F.count_if(F.col("class") == "negative").alias("cn"),
-    )
+    ), "sentiment_token_counts")
     totals = per_token.select(F.struct(
         F.count(F.lit(1)).alias("vocab"), F.sum("cp").alias("tot_p"), F.sum("cn").alias("tot_n"))).scalar()
     vocab, tot_p, tot_n = totals["vocab"], totals["tot_p"], totals["tot_n"]
@@ -414,11 +415,12 @@ def train_sentiment(labelled: DataFrame, stopwords: DataFrame) -> DataFrame:
         F.col("_e.class").alias("class"), "token",
         F.ln((F.col("_e.c") + 1).cast("double") / (F.col("_e.total") + vocab)).alias("log_prob"),
     )
-    n_docs = docs.select(F.count(F.lit(1))).scalar()
-    priors = docs.groupBy("class").agg(F.count(F.lit(1)).alias("nc")).select(
+    class_counts = docs.groupBy("class").agg(F.count(F.lit(1)).alias("nc"))
+    n_docs = class_counts.select(F.sum("nc")).scalar()
+    priors = class_counts.select(
         "class", F.lit(None).cast("string").alias("token"),
         F.ln(F.col("nc").cast("double") / n_docs).alias("log_prob"))
-    return priors.unionByName(rows)
+    return materialize(priors.unionByName(rows), "sentiment_model")
 
 
 def stored_training_set(comments: DataFrame) -> DataFrame:

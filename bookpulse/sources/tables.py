@@ -114,3 +114,13 @@ def append_table(df: DataFrame, location: str, partition_by: list[str] | None =
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     else:
         df.write.mode("append").parquet(location)
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    For an intermediate that several branches reuse (a token table, a model):
+    without it each branch and scalar subquery would recompute the whole plan.
+    The written table survives executor loss and cuts the lineage.
+    """
+    return write_new(df, new_location(df.sparkSession, name))
