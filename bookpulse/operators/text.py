@@ -266,25 +266,29 @@ def summarize(docs: DataFrame, stopwords: DataFrame, n: int = 2, delimiter: str
     s = ustrip(F.col(text_col))
     short = (F.length(s) < 10) | (count_occurrences(s, delimiter) < 2)
     pieces = F.filter(F.transform(F.split(s, re.escape(delimiter), -1), ustrip), lambda x: F.length(x) > 0)
-    base = spread(docs.select("id", s.alias("_s"), short.alias("_short"),
-                              F.when(~short, pieces).alias("_pieces")), "id")
-    sentences = base.select("id", "_s", "_short", F.posexplode_outer("_pieces").alias("sidx", "sentence"))
+    # A short text is its own single "sentence", so no row carries the whole text.
+    base = spread(docs.select("id", short.alias("_short"),
+                              F.when(short, F.array(s)).otherwise(pieces).alias("_pieces")), "id")
+    sentences = base.select("id", "_short", F.posexplode_outer("_pieces").alias("sidx", "sentence"))
     terms = sentences.select(
-        "*", F.explode_outer(F.array_distinct(token_array(F.col("sentence")))).alias("token"))
+        "*",
+        F.explode_outer(F.when(~F.col("_short"), F.array_distinct(token_array(F.col("sentence")))))
+        .alias("token"),
+    )
     stop = F.broadcast(stop_list(stopwords).withColumn("_stop", F.lit(True)))
     terms = terms.join(stop, terms["token"] == stop["word"], "left").drop("word")
     is_term = F.col("token").isNotNull() & F.col("_stop").isNull()
     holders = F.count(F.when(is_term, F.lit(1))).over(Window.partitionBy("id", "token"))
     terms = terms.withColumn("_gain", F.when(is_term, holders - 1).otherwise(0))
-    scored = terms.groupBy("id", "_s", "_short", "sidx", "sentence").agg(F.sum("_gain").alias("centrality"))
+    scored = terms.groupBy("id", "_short", "sidx", "sentence").agg(F.sum("_gain").alias("centrality"))
     w = Window.partitionBy("id").orderBy(F.col("centrality").desc(), "sidx")
-    ranked = scored.withColumn("_r", F.row_number().over(w)).where(
-        (F.col("_r") <= n) | F.col("sentence").isNull())
-    joined = ranked.groupBy("id", "_s", "_short").agg(
+    ranked = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    joined = ranked.groupBy("id", "_short").agg(
         F.array_sort(F.collect_list(F.when(F.col("sentence").isNotNull(), F.struct("sidx", "sentence"))))
         .alias("_chosen"))
     text = F.array_join(F.transform("_chosen", lambda x: F.concat(x["sentence"], F.lit(delimiter))), "")
-    return joined.select("id", F.when(F.col("_short"), F.col("_s")).otherwise(text).alias("summary"))
+    return joined.select(
+        "id", F.when(F.col("_short"), F.col("_chosen")[0]["sentence"]).otherwise(text).alias("summary"))
 
 
 # Parser-based labels ---------------------------------------------------------------
