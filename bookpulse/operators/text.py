@@ -142,6 +142,9 @@ def extract_keywords_tfidf(tokens: DataFrame, top_n: int = 5, idf: DataFrame | N
     """
     tf = term_frequencies(tokens)
     if idf is None:
+        # Term frequencies feed the corpus size, the document frequencies and the
+        # scores; writing them once keeps tokenisation to a single pass.
+        tf = materialize(tf, "term_frequencies")
         idf = idf_table(tf)
         scored = tf.join(idf, "token")
     else:
