@@ -557,3 +557,11 @@ def frozen_statistics(comments: DataFrame, stopwords: DataFrame) -> tuple[DataFr
 
 
 
+
+
+NOUN_PHRASE_LABELS_SQL = """
+SELECT a.id, a.pos, a.token || b.token AS label
+FROM parsed_tokens a JOIN parsed_tokens b ON b.id = a.id AND b.pos = a.pos + 1
+WHERE starts_with(a.pos_tag, 'N') AND starts_with(b.pos_tag, 'N')
+  AND length(a.token || b.token) BETWEEN 2 AND 8
+"""

@@ -77,3 +77,10 @@ def conform_schema(df: DataFrame) -> DataFrame:
 def load_stopwords(spark: SparkSession, path: str) -> DataFrame:
     """A word list, one word or symbol per line, as a ``word`` column."""
     return spark.read.text(path).select(F.col("value").alias("word"))
+
+
+def profile_files(spark: SparkSession, paths: str | list[str], pattern: str | None = None) -> DataFrame:
+    """Profile review files on storage: bytes, lines, encoding, missing headers, admission."""
+    from bookpulse.sources.landing import profile_landing_files
+
+    return profile_landing_files(read_landing_dir(spark, paths, pattern))

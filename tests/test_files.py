@@ -55,3 +55,12 @@ def test_parse_with_feeds_noun_phrases(spark):
     assert parsed.count() == 3
     labels = sorted(r.label for r in text.noun_phrase_labels(parsed).collect())
     assert labels == sorted(["猫狗", "狗鱼"])
+
+
+def test_profile_files(spark, tmp_path):
+    # Made-up files for the test.
+    (tmp_path / "ok.csv").write_bytes("book_id,book_title,comment_id,content\n1,t,c,x\n".encode())
+    (tmp_path / "bad.csv").write_bytes("book_id,title\n".encode("gb18030"))
+    got = {r.filename: r for r in files.profile_files(spark, str(tmp_path)).collect()}
+    assert got["ok.csv"].admitted and got["ok.csv"].lines == 1
+    assert not got["bad.csv"].admitted and got["bad.csv"].missing_columns == ["book_title", "comment_id", "content"]
