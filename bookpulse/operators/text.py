@@ -565,3 +565,31 @@ FROM parsed_tokens a JOIN parsed_tokens b ON b.id = a.id AND b.pos = a.pos + 1
 WHERE starts_with(a.pos_tag, 'N') AND starts_with(b.pos_tag, 'N')
   AND length(a.token || b.token) BETWEEN 2 AND 8
 """
+
+_DEPENDENCY_PHRASES_SQL = """
+WITH arcs AS (
+  SELECT d.id, d.pos AS dep_pos, d.token AS dep_token, d.pos_tag AS dep_tag, CAST(r.i AS INTEGER) AS arc_index,
+         d.arcs[r.i].head AS head_pos, d.arcs[r.i].rel AS rel
+  FROM parsed_tokens d, range(1, coalesce(len(d.arcs), 0) + 1) AS r(i)),
+phr AS (
+  SELECT a.*, h.token AS head_token,
+         CASE WHEN rel IN ('Exp','Cont','Datv','eResu','ePurp','eCau') THEN h.token || a.dep_token
+              WHEN rel IN ('Desc','mNeg','mDegr','mMod','mFreq','mTime','mScope','mPoss') THEN a.dep_token || h.token
+         END AS label
+  FROM arcs a JOIN parsed_tokens h ON h.id = a.id AND h.pos = a.head_pos
+  WHERE a.head_pos > 0
+    AND (coalesce(starts_with(a.dep_tag, 'N') OR starts_with(a.dep_tag, 'V') OR starts_with(a.dep_tag, 'JJ'), false)
+      OR coalesce(starts_with(h.pos_tag, 'N') OR starts_with(h.pos_tag, 'V') OR starts_with(h.pos_tag, 'JJ'), false))),
+kw AS (SELECT seq AS id, any_value(keywords) AS keywords FROM comments_tags GROUP BY seq)
+SELECT p.id, p.dep_pos, p.arc_index, p.head_pos, p.rel, p.label
+FROM phr p JOIN kw USING (id)
+WHERE p.label IS NOT NULL AND length(p.label) BETWEEN 2 AND 8 AND {test}
+"""
+
+DEPENDENCY_LABELS_SQL = _DEPENDENCY_PHRASES_SQL.replace(
+    "{test}",
+    "(list_contains(kw.keywords, p.label) OR len(list_filter(kw.keywords, "
+    "lambda k: length(k) = 1 AND contains(p.label, k))) > 0)")
+
+DEPENDENCY_LABELS_WORD_SQL = _DEPENDENCY_PHRASES_SQL.replace(
+    "{test}", "(list_contains(kw.keywords, p.dep_token) OR list_contains(kw.keywords, p.head_token))")

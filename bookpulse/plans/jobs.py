@@ -14,6 +14,7 @@ from bookpulse.operators import catalog, clouds, comments
 from bookpulse.operators import pages, prompts, snapshots, text
 from bookpulse.operators import uploads as up
 from bookpulse.plans.ingest import ingest_staged_reviews
+from bookpulse.session import ensure_shipped
 from bookpulse.sources import landing
 from bookpulse.streaming import aggregates as stream_aggs
 from bookpulse.streaming import records as stream_records
@@ -22,6 +23,7 @@ from bookpulse.sources.tables import SCHEMAS, append_table, new_location, read_t
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ensure_shipped(spark)
     return read_table(spark, tables_dir, name)
 
 

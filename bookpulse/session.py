@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -32,3 +33,9 @@ def ship_package(spark: SparkSession, folder: str) -> str:
     spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_FLAG, "true")
     return target
+
+
+def ensure_shipped(spark: SparkSession) -> None:
+    """Ship the package once per session, zipped in a fresh driver-side folder."""
+    if spark.conf.get(_SHIPPED_FLAG, "false") != "true":
+        ship_package(spark, tempfile.mkdtemp(prefix="bookpulse-pyfiles-"))
