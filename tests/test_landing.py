@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from bookpulse.sources import landing
 
 # Made-up review files for the test.
@@ -48,3 +50,61 @@ def test_parse(spark):
     assert (g.book_id, g.book_title, g.content, g.rating, g.file_id) == ("9", "标题", "中文内容", "5", "f2")
     e = by_seq[s2 + 2]
     assert (e.content, e.book_title, e.book_id, e.rating) == (None, None, "10", None)
+
+
+def py_profile_and_parse(rows):
+    """Plain-Python statement of the profile and parse rules over landing rows."""
+    import csv
+    import io
+
+    required = ["book_id", "book_title", "comment_id", "content"]
+    cols = ["book_id", "book_title", "author", "cover_url", "publisher", "pub_year", "book_url",
+            "comment_id", "user", "content", "rating"]
+    order = sorted(rows, key=lambda r: (r["upload_time"], r["file_id"]))
+    profiles, records = {}, set()
+    for o, r in enumerate(order):
+        data = r["content"]
+        try:
+            text = data.decode("utf-8")
+            enc = "UTF-8"
+        except UnicodeDecodeError:
+            text, enc = data.decode("gb18030", errors="replace"), "GB18030"
+        first = data.split(b"\n", 1)[0]
+        try:
+            first_text = first.decode("utf-8")
+        except UnicodeDecodeError:
+            first_text = first.decode("latin-1")
+        names = [n.strip() for n in first_text.lstrip("﻿").rstrip("\r").split(",")]
+        missing = [c for c in required if c not in names]
+        lines = data.count(b"\n") + (1 if data and not data.endswith(b"\n") else 0)
+        name = r["filename"]
+        admitted = (name.endswith(".csv") and not any("一" <= ch <= "龥" for ch in name)
+                    and len(data) <= 16 * 1024 * 1024 and not missing)
+        profiles[r["file_id"]] = (len(data), max(lines - 1, 0), enc, missing, admitted)
+        reader = csv.reader(io.StringIO(text.lstrip("﻿"), newline=""))
+        header = [h.strip() for h in next(reader, [])]
+        if not all(c in header for c in required):
+            continue
+        pos = {}
+        for i, h in enumerate(header):
+            pos.setdefault(h, i)
+        for n, rec in enumerate((x for x in reader if x), start=1):
+            vals = tuple((rec[pos[c]] if c in pos and pos[c] < len(rec) else None) or None for c in cols)
+            records.add((*vals, r["file_id"], o * 2 ** 32 + n))
+    return profiles, records
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_and_parse_match_plain_python(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    from bookpulse.plans import jobs
+
+    tables = f"{data_root}/{folder}"
+    rows = pq.read_table(f"{tables}/landing_files.parquet").to_pylist()
+    profiles, records = py_profile_and_parse(rows)
+    got = {r.file_id: (r.bytes, r.lines, r.encoding, list(r.missing_columns), r.admitted)
+           for r in jobs.profile_landing_files_job(spark, tables).collect()}
+    assert got == profiles
+    assert {tuple(r) for r in jobs.parse_landing_files_job(spark, tables).collect()} == records
