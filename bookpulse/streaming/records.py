@@ -13,7 +13,7 @@ from bookpulse.operators.prompts import generate_batch, outline_generator, tag_b
 from bookpulse.operators.text import annotate_reviews
 from bookpulse.operators.uploads import all_required_present, ordered_book_ids
 from bookpulse.sources import landing
-from bookpulse.sources.tables import COMMENT_COLUMNS, SCHEMAS
+from bookpulse.sources.tables import COMMENT_COLUMNS, SCHEMAS, materialize
 from bookpulse.streaming.common import append_writer, run_until_caught_up
 
 
@@ -93,13 +93,10 @@ def _reject_reason(p) -> str:
     return "; ".join(reasons) or "file rejected"
 
 
-def ingest_one_file(spark: SparkSession, f: DataFrame, ordinal: int, books: DataFrame, out: str,
-                    stopwords: DataFrame, idf: DataFrame, model: DataFrame) -> DataFrame:
-    """Parse, resolve, annotate and store one admitted file; return its manifest row."""
+def _resolve_and_store(spark: SparkSession, f: DataFrame, records: DataFrame, annotated: DataFrame,
+                       books: DataFrame, out: str) -> DataFrame:
+    """Resolve one file's book ids, store its catalogue and comment rows; return its manifest row."""
     file_id = f.select("file_id").first().file_id
-    ords = spark.createDataFrame([(file_id, ordinal)], "file_id string, ordinal long")
-    records = landing.parse_landing_files(f, ordinals=ords)
-    records = records.cache()
     known = books.select("book_id", "book_title", "seq")
     added = _read_if_present(spark, f"{out}/books_info", SCHEMAS["books_info"])
     if added is not None:
@@ -110,8 +107,6 @@ def ingest_one_file(spark: SparkSession, f: DataFrame, ordinal: int, books: Data
         "book_id", F.coalesce("resolved_book_id", "book_id")).drop("resolved_book_id")
     new_books = book_catalog(renamed.where(F.col("book_id").isNotNull())).join(
         known.select("book_id").distinct(), "book_id", "left_anti")
-    annotated = annotate_reviews(renamed, stopwords, idf=idf, model=model).select(
-        "seq", "summary", "keywords", "labels", "sentiment")
     comments = renamed.where(all_required_present()).select(
         "book_id", "comment_id", "content", "file_id", "seq").join(annotated, "seq").select(*COMMENT_COLUMNS)
     new_books.drop("file_id").write.mode("overwrite").parquet(f"{out}/books_info/file_id={file_id}")
@@ -119,47 +114,74 @@ def ingest_one_file(spark: SparkSession, f: DataFrame, ordinal: int, books: Data
     ids = ordered_book_ids(renamed.select("file_id", "seq", F.col("book_id").alias("resolved_book_id")))
     counts = records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("total_records"), F.count_if(all_required_present()).alias("processed_records"))
-    row = f.select("file_id", "filename").join(counts, "file_id", "left").join(ids, "file_id", "left").select(
+    return f.select("file_id", "filename").join(counts, "file_id", "left").join(ids, "file_id", "left").select(
         "file_id", "filename", F.lit("completed").alias("status"),
         F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
         F.coalesce("processed_records", F.lit(0)).cast("bigint").alias("processed_records"),
         F.coalesce("book_ids", F.array().cast("array<string>")).alias("book_ids"),
         F.lit(None).cast("string").alias("error_message"))
-    records.unpersist()
-    return row
+
+
+def _parse_and_annotate(files: DataFrame, ordinals: DataFrame, stopwords: DataFrame, idf: DataFrame,
+                        model: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and their annotations for a set of files, each written once."""
+    records = materialize(landing.parse_landing_files(files, ordinals=ordinals), "landing_records")
+    annotated = materialize(annotate_reviews(records, stopwords, idf=idf, model=model).select(
+        "seq", "summary", "keywords", "labels", "sentiment"), "landing_annotations")
+    return records, annotated
 
 
 def ingest_landing_stream(files: DataFrame, books: DataFrame, stopwords: DataFrame, idf: DataFrame,
                           model: DataFrame, out: str, checkpoint: str) -> None:
     """Ingest arriving files oldest first: data rows, then one manifest row per file.
 
-    A file's catalogue and comment rows are written to its own ``file_id``
-    partition and its manifest row last, so a replay skips files with a manifest
-    row and rewrites a half-written file's partitions. Book ids resolve against
-    the stored catalogue plus books added by earlier files. A failing file gets a
-    'failed' manifest row and never stops the next one.
+    Parsing and annotation depend only on each file's bytes and the frozen
+    statistics, so all admitted files of a micro-batch are parsed and annotated
+    in one pass. Book-id resolution depends on the books added by earlier files,
+    so it runs file by file in (upload_time, file_id) order. A file's catalogue
+    and comment rows go to its own ``file_id`` partition and its manifest row
+    last, so a replay skips files with a manifest row and rewrites a half-written
+    file. A failing file gets a 'failed' manifest row and never stops the next.
     """
     spark = files.sparkSession
 
+    def failed(file_id: str, filename: str, message: str) -> DataFrame:
+        return spark.createDataFrame([(file_id, filename, "failed", 0, 0, [], message)], MANIFEST_SCHEMA)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        order = batch.select("file_id", "upload_time").orderBy("upload_time", "file_id").collect()
-        for meta in order:
-            manifest = _read_if_present(spark, f"{out}/manifest", MANIFEST_SCHEMA)
-            done = 0 if manifest is None else manifest.count()
-            if manifest is not None and manifest.where(F.col("file_id") == meta.file_id).limit(1).count():
-                continue
-            f = batch.where(F.col("file_id") == meta.file_id)
-            prof = landing.profile_landing_files(f).first()
-            if prof.admitted:
+        manifest = _read_if_present(spark, f"{out}/manifest", MANIFEST_SCHEMA)
+        done = 0 if manifest is None else manifest.count()
+        todo = batch if manifest is None else batch.join(manifest.select("file_id"), "file_id", "left_anti")
+        metas = todo.select("file_id", "upload_time").orderBy("upload_time", "file_id").collect()
+        if not metas:
+            return
+        profiles = {p.file_id: p for p in landing.profile_landing_files(todo).collect()}
+        ordinals = spark.createDataFrame(
+            [(m.file_id, done + i) for i, m in enumerate(metas)], "file_id string, ordinal long")
+        admitted = [m.file_id for m in metas if profiles[m.file_id].admitted]
+        shared = None
+        if admitted:
+            try:
+                shared = _parse_and_annotate(todo.where(F.col("file_id").isin(admitted)), ordinals,
+                                             stopwords, idf, model)
+            except Exception:  # fall back to one file at a time, so one bad file fails alone
+                shared = None
+        for i, meta in enumerate(metas):
+            prof = profiles[meta.file_id]
+            f = todo.where(F.col("file_id") == meta.file_id)
+            if not prof.admitted:
+                row = failed(meta.file_id, prof.filename, _reject_reason(prof))
+            else:
                 try:
-                    row = ingest_one_file(spark, f, done, books, out, stopwords, idf, model)
+                    if shared is not None:
+                        records = shared[0].where(F.col("file_id") == meta.file_id)
+                        annotated = shared[1].join(records.select("seq"), "seq", "left_semi")
+                    else:
+                        one = ordinals.where(F.col("file_id") == meta.file_id)
+                        records, annotated = _parse_and_annotate(f, one, stopwords, idf, model)
+                    row = _resolve_and_store(spark, f, records, annotated, books, out)
                 except Exception as exc:  # a bad file is recorded, never fatal to the stream
-                    row = spark.createDataFrame(
-                        [(meta.file_id, prof.filename, "failed", 0, 0, [], f"{type(exc).__name__}: {exc}")],
-                        MANIFEST_SCHEMA)
-            else:
-                row = spark.createDataFrame(
-                    [(meta.file_id, prof.filename, "failed", 0, 0, [], _reject_reason(prof))], MANIFEST_SCHEMA)
+                    row = failed(meta.file_id, prof.filename, f"{type(exc).__name__}: {exc}")
             row.drop("file_id").write.mode("overwrite").parquet(f"{out}/manifest/file_id={meta.file_id}")
 
     run_until_caught_up(files, checkpoint, on_batch, output_mode="append")
