@@ -8,6 +8,8 @@ written table read back, never writing over a table they read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse.operators import catalog, clouds, comments
@@ -30,121 +32,146 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # Catalogue -----------------------------------------------------------------
 
 def dedupe_books_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue reduced to one row per book id with a copy count, written to a new folder."""
     out = catalog.dedupe_books(_t(spark, tables_dir, "books_info"))
     return write_new(out, new_location(spark, "books_info_deduped"))
 
 
-def book_catalog_job(spark, tables_dir):
+def book_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalogue row per staged book id, from the book's earliest record."""
     return catalog.book_catalog(_t(spark, tables_dir, "reviews"))
 
 
-def search_books_job(spark, tables_dir):
+def search_books_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue books whose title or author matches the default regex, with comment counts."""
     return catalog.search_books(_t(spark, tables_dir, "books_info"), _t(spark, tables_dir, "comments_tags"))
 
 
-def search_books_literal_job(spark, tables_dir):
+def search_books_literal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue books whose title or author contains the default literal text, ignoring case."""
     return catalog.search_books_literal(_t(spark, tables_dir, "books_info"), _t(spark, tables_dir, "comments_tags"))
 
 
-def with_comment_count_job(spark, tables_dir):
+def with_comment_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue book with its number of stored comments."""
     return catalog.with_comment_count(_t(spark, tables_dir, "books_info"), _t(spark, tables_dir, "comments_tags"))
 
 
-def sample_books_job(spark, tables_dir):
+def sample_books_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable pseudo-random sample of eight catalogue books."""
     return catalog.sample_books(_t(spark, tables_dir, "books_info"))
 
 
-def upload_books_job(spark, tables_dir):
+def upload_books_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue books each upload names, with listed and found counts."""
     return catalog.upload_books(_t(spark, tables_dir, "uploads"), _t(spark, tables_dir, "books_info"))
 
 
-def resolve_book_ids_job(spark, tables_dir):
+def resolve_book_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged records' book ids, renamed where they clash with a stored book of another title."""
     return catalog.resolve_book_ids(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "books_info"))
 
 
 # Comments --------------------------------------------------------------------
 
-def dedupe_comments_job(spark, tables_dir):
+def dedupe_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored comments reduced to one row per (book, comment id, content), written to a new folder."""
     out = comments.dedupe_comments(_t(spark, tables_dir, "comments_tags"))
     return write_new(out, new_location(spark, "comments_tags_deduped"))
 
 
-def filter_comments_job(spark, tables_dir):
+def filter_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hot book's positive comments (the default filter)."""
     return comments.filter_comments(_t(spark, tables_dir, "comments_tags"))
 
 
-def page_comments_job(spark, tables_dir):
+def page_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page 3 of the hot book's negative comments, newest first, with the filtered total."""
     return comments.page_comments(_t(spark, tables_dir, "comments_tags"))
 
 
-def preview_comments_job(spark, tables_dir):
+def preview_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five stored comments of every book."""
     return comments.preview_comments(_t(spark, tables_dir, "comments_tags"))
 
 
-def sentiment_stats_job(spark, tables_dir):
+def sentiment_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalogue book: comment total, positive, negative and shares."""
     return comments.sentiment_stats(_t(spark, tables_dir, "books_info"), _t(spark, tables_dir, "comments_tags"))
 
 
 # Clouds ----------------------------------------------------------------------
 
-def global_tag_cloud_job(spark, tables_dir):
+def global_tag_cloud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-200 label cloud over all comments, scaled to 1-100."""
     return clouds.global_tag_cloud(_t(spark, tables_dir, "comments_tags"))
 
 
-def global_tag_cloud_simple_job(spark, tables_dir):
+def global_tag_cloud_simple_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-200 label cloud by uses and positive uses only."""
     return clouds.global_tag_cloud_simple(_t(spark, tables_dir, "comments_tags"))
 
 
-def global_tag_cloud_approx_job(spark, tables_dir):
+def global_tag_cloud_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The global cloud with estimated distinct-book counts, one shuffle."""
     return clouds.global_tag_cloud_approx(_t(spark, tables_dir, "comments_tags"))
 
 
-def upload_tag_cloud_job(spark, tables_dir):
+def upload_tag_cloud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per completed upload, the top-100 labels over its books' comments."""
     return clouds.upload_tag_cloud(_t(spark, tables_dir, "comments_tags"), _t(spark, tables_dir, "uploads"))
 
 
-def book_tag_cloud_job(spark, tables_dir):
+def book_tag_cloud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per book, its 50 most used labels."""
     return clouds.book_tag_cloud(_t(spark, tables_dir, "comments_tags"))
 
 
-def book_tag_cloud_scaled_job(spark, tables_dir):
+def book_tag_cloud_scaled_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per book, its 50 most used labels scaled to font sizes 12-60."""
     return clouds.book_tag_cloud_scaled(_t(spark, tables_dir, "comments_tags"))
 
 
-def keyword_cloud_job(spark, tables_dir):
+def keyword_cloud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most frequent keywords, scaled to font sizes 12-60."""
     return clouds.keyword_cloud(_t(spark, tables_dir, "comments_tags"))
 
 
-def recommended_tags_job(spark, tables_dir):
+def recommended_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most used labels among a repeatable sample of five books."""
     return clouds.recommended_tags(_t(spark, tables_dir, "books_info"), _t(spark, tables_dir, "comments_tags"))
 
 
 # Staged uploads ------------------------------------------------------------------
 
 
-def valid_reviews_job(spark, tables_dir):
+def valid_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged records with all four required fields present."""
     return up.valid_reviews(_t(spark, tables_dir, "reviews"))
 
 
-def invalid_reviews_job(spark, tables_dir):
+def invalid_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: the rejected records are written to their own table."""
     out = up.invalid_reviews(_t(spark, tables_dir, "reviews"))
     return write_new(out, new_location(spark, "reviews_quarantine"))
 
 
-def review_validation_report_job(spark, tables_dir):
+def review_validation_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged file: records, valid, rejected and rejections by field."""
     return up.review_validation_report(_t(spark, tables_dir, "reviews"))
 
 
-def upload_manifest_job(spark, tables_dir):
+def upload_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged file: record counts and resolved book ids in first-seen order."""
     return up.upload_manifest(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "books_info"))
 
 
-def upload_history_job(spark, tables_dir):
+def upload_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads newest first, formatted for display, with current queue numbers."""
     return up.upload_history(_t(spark, tables_dir, "uploads"))
 
 
-def delete_uploads_job(spark, tables_dir):
+def delete_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete failed uploads by book id; survivors go to new locations, then the report."""
     report, ups, books, comms = up.delete_uploads(
         _t(spark, tables_dir, "uploads"), _t(spark, tables_dir, "books_info"),
@@ -157,7 +184,8 @@ def delete_uploads_job(spark, tables_dir):
     return report
 
 
-def merge_upload_status_job(spark, tables_dir):
+def merge_upload_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The uploads table after a batch ingest of the staged files, written to a new folder."""
     reviews, books = _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "books_info")
     merged = up.merge_upload_status(_t(spark, tables_dir, "uploads"), up.upload_manifest(reviews, books))
     return write_new(merged, new_location(spark, "uploads_merged"))
@@ -165,15 +193,18 @@ def merge_upload_status_job(spark, tables_dir):
 
 # Prompts and generation results ------------------------------------------------------
 
-def tag_baskets_job(spark, tables_dir):
+def tag_baskets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's tag picks grouped into baskets ending after 30 idle minutes."""
     return prompts.tag_baskets(_t(spark, tables_dir, "tag_picks"))
 
 
-def build_prompts_job(spark, tables_dir):
+def build_prompts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each writing request's filled prompt, or the reason it is rejected."""
     return prompts.build_prompts(_t(spark, tables_dir, "prompt_requests"), _t(spark, tables_dir, "prompt_templates"))
 
 
-def generate_batch_job(spark, tables_dir, generator=prompts.outline_generator):
+def generate_batch_job(spark: SparkSession, tables_dir: str,
+                       generator: Callable[[str], str] = prompts.outline_generator) -> DataFrame:
     """Generate for every accepted request not yet in generation_results; store the rows.
 
     The new rows are written once to a new results folder and read back, so the
@@ -186,15 +217,18 @@ def generate_batch_job(spark, tables_dir, generator=prompts.outline_generator):
     return write_new(out, new_location(spark, "generation_results_new"))
 
 
-def generation_status_job(spark, tables_dir):
+def generation_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status, update time and content or error of every stored task plus an unknown id."""
     return prompts.generation_status(_t(spark, tables_dir, "generation_results"))
 
 
-def generation_history_job(spark, tables_dir):
+def generation_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's 20 newest writing tasks without content."""
     return prompts.generation_history(_t(spark, tables_dir, "generation_results"))
 
 
-def delete_generation_results_job(spark, tables_dir):
+def delete_generation_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete failed tasks (and report an unknown id); survivors go to a new folder."""
     report, survivors = prompts.delete_generation_results(_t(spark, tables_dir, "generation_results"))
     report = write_new(report, new_location(spark, "delete_generation_results_report"))
     write_new(survivors, new_location(spark, "generation_results"))
@@ -203,27 +237,31 @@ def delete_generation_results_job(spark, tables_dir):
 
 # Pages and snapshots -------------------------------------------------------------------
 
-def book_detail_job(spark, tables_dir):
+def book_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each book's page data: attributes, counts, cloud and first comments."""
     return pages.book_detail(_t(spark, tables_dir, "books_info"), _t(spark, tables_dir, "comments_tags"))
 
 
-def write_snapshot_job(spark, tables_dir):
+def write_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack every scope's cloud and store it, partitioned by type."""
     out = snapshots.write_snapshot(_t(spark, tables_dir, "comments_tags"), _t(spark, tables_dir, "uploads"))
     written = write_new(out, new_location(spark, "cloud_snapshots"), partition_by=["type"])
     return written.select(*snapshots.SNAPSHOT_COLUMNS)
 
 
-def fresh_snapshots_job(spark, tables_dir):
+def fresh_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest unexpired stored cloud of every scope, one row per tag."""
     return snapshots.fresh_snapshots(_t(spark, tables_dir, "cloud_snapshots"))
 
 
-def stale_snapshot_scopes_job(spark, tables_dir):
+def stale_snapshot_scopes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cloud scopes without a fresh snapshot."""
     return snapshots.stale_snapshot_scopes(
         _t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "uploads"), _t(spark, tables_dir, "books_info"))
 
 
-def refresh_snapshots_job(spark, tables_dir):
+def refresh_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored snapshot plus a new one per stale scope, written to a new folder."""
     out = snapshots.refresh_snapshots(
         _t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "comments_tags"),
         _t(spark, tables_dir, "uploads"), _t(spark, tables_dir, "books_info"))
@@ -231,17 +269,20 @@ def refresh_snapshots_job(spark, tables_dir):
     return written.select(*snapshots.SNAPSHOT_COLUMNS)
 
 
-def home_cloud_job(spark, tables_dir):
+def home_cloud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home page cloud: the fresh global snapshot, else a computed cloud."""
     return snapshots.home_cloud(_t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "comments_tags"))
 
 
-def book_cloud_cached_job(spark, tables_dir):
+def book_cloud_cached_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each book's cloud: its fresh snapshot, else computed."""
     return snapshots.book_cloud_cached(
         _t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "comments_tags"),
         _t(spark, tables_dir, "books_info"))
 
 
-def upload_cloud_cached_job(spark, tables_dir):
+def upload_cloud_cached_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each completed upload's cloud: its fresh snapshot, else computed."""
     return snapshots.upload_cloud_cached(
         _t(spark, tables_dir, "cloud_snapshots"), _t(spark, tables_dir, "comments_tags"),
         _t(spark, tables_dir, "uploads"))
@@ -249,68 +290,80 @@ def upload_cloud_cached_job(spark, tables_dir):
 
 # Text --------------------------------------------------------------------------------
 
-def _comment_tokens(spark, tables_dir):
+def _comment_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.tokenize(text.documents(_t(spark, tables_dir, "comments_tags")))
 
 
-def _content_tokens(spark, tables_dir):
+def _content_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.remove_stopwords(_comment_tokens(spark, tables_dir), _t(spark, tables_dir, "stopwords"))
 
 
-def tokenize_job(spark, tables_dir):
+def tokenize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positioned tokens of every stored comment."""
     return _comment_tokens(spark, tables_dir)
 
 
-def remove_stopwords_job(spark, tables_dir):
+def remove_stopwords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment tokens without stop words, positions kept."""
     return _content_tokens(spark, tables_dir)
 
 
-def extract_keywords_tfidf_job(spark, tables_dir):
+def extract_keywords_tfidf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each comment's five keywords by corpus TF-IDF."""
     return text.extract_keywords_tfidf(_content_tokens(spark, tables_dir))
 
 
-def extract_keywords_textrank_job(spark, tables_dir):
+def extract_keywords_textrank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each comment's five keywords by TextRank."""
     return text.extract_keywords_textrank(_content_tokens(spark, tables_dir))
 
 
-def summarize_job(spark, tables_dir):
+def summarize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each comment's two most central sentences."""
     docs = text.documents(_t(spark, tables_dir, "comments_tags"))
     return text.summarize(docs, _t(spark, tables_dir, "stopwords"))
 
 
-def dependency_labels_job(spark, tables_dir):
+def dependency_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parser-arc phrase labels kept by the character keyword test."""
     return text.dependency_labels(_t(spark, tables_dir, "parsed_tokens"), _t(spark, tables_dir, "comments_tags"))
 
 
-def dependency_labels_word_job(spark, tables_dir):
+def dependency_labels_word_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parser-arc phrase labels kept when either end is a keyword."""
     return text.dependency_labels(
         _t(spark, tables_dir, "parsed_tokens"), _t(spark, tables_dir, "comments_tags"), match="word")
 
 
-def noun_phrase_labels_job(spark, tables_dir):
+def noun_phrase_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels from adjacent noun pairs in the parser output."""
     return text.noun_phrase_labels(_t(spark, tables_dir, "parsed_tokens"))
 
 
-def merge_labels_job(spark, tables_dir):
+def merge_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten distinct labels per parsed comment, in a fixed order."""
     return text.merge_labels(_t(spark, tables_dir, "parsed_tokens"), _t(spark, tables_dir, "comments_tags"))
 
 
-def train_sentiment_job(spark, tables_dir):
+def train_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A naive Bayes sentiment model trained on stored, classified comments."""
     comments = _t(spark, tables_dir, "comments_tags")
     return text.train_sentiment(text.stored_training_set(comments), _t(spark, tables_dir, "stopwords"))
 
 
-def classify_sentiment_job(spark, tables_dir):
+def classify_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid staged review classified by the model trained on stored comments."""
     stop = _t(spark, tables_dir, "stopwords")
     model = text.train_sentiment(text.stored_training_set(_t(spark, tables_dir, "comments_tags")), stop)
     return text.classify_sentiment(_t(spark, tables_dir, "reviews"), model, stop)
 
 
-def annotate_reviews_job(spark, tables_dir):
+def annotate_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary, keywords, labels and sentiment for every valid staged review."""
     return text.annotate_reviews(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "stopwords"))
 
 
-def ingest_staged_reviews_job(spark, tables_dir):
+def ingest_staged_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest staged records; comments and new books land partitioned by file_id.
 
     Dynamic partition overwrite makes a rerun of the same file_id replace its rows.
@@ -329,11 +382,13 @@ def ingest_staged_reviews_job(spark, tables_dir):
 
 # Landing files ---------------------------------------------------------------------------
 
-def profile_landing_files_job(spark, tables_dir):
+def profile_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: size, lines, encoding, missing headers and admission."""
     return landing.profile_landing_files(_t(spark, tables_dir, "landing_files"))
 
 
-def parse_landing_files_job(spark, tables_dir):
+def parse_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review records parsed from the landing files."""
     return landing.parse_landing_files(_t(spark, tables_dir, "landing_files"))
 
 
@@ -341,41 +396,48 @@ def parse_landing_files_job(spark, tables_dir):
 # Each job streams one stored table (its file selected by name) from a fresh checkpoint,
 # runs until it has caught up, and returns the maintained result.
 
-def _stream(spark, tables_dir, name):
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return stream_table(spark, tables_dir, name, pattern=f"{name}.parquet")
 
 
-def stream_sentiment_stats_job(spark, tables_dir):
+def stream_sentiment_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-book sentiment counts maintained from a comment stream."""
     root = new_location(spark, "stream_sentiment_stats")
     stream_aggs.sentiment_counts_stream(_stream(spark, tables_dir, "comments_tags"), f"{root}/state", f"{root}/cp")
     return stream_aggs.read_sentiment_stats(spark, f"{root}/state", _t(spark, tables_dir, "books_info"))
 
 
-def stream_global_tag_cloud_job(spark, tables_dir):
+def stream_global_tag_cloud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The global cloud maintained from a comment stream."""
     root = new_location(spark, "stream_global_tag_cloud")
     stream_aggs.tag_book_stream(_stream(spark, tables_dir, "comments_tags"), f"{root}/state", f"{root}/cp")
     return stream_aggs.read_global_tag_cloud(spark, f"{root}/state")
 
 
-def stream_book_tag_cloud_job(spark, tables_dir):
+def stream_book_tag_cloud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-book top-50 clouds maintained from a comment stream."""
     root = new_location(spark, "stream_book_tag_cloud")
     stream_aggs.tag_book_stream(_stream(spark, tables_dir, "comments_tags"), f"{root}/state", f"{root}/cp")
     return stream_aggs.read_book_tag_cloud(spark, f"{root}/state")
 
 
-def stream_upload_manifest_job(spark, tables_dir):
+def stream_upload_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file manifests maintained from a stream of staged records."""
     root = new_location(spark, "stream_upload_manifest")
     stream_aggs.manifest_stream(_stream(spark, tables_dir, "reviews"), f"{root}/state", f"{root}/cp")
     return stream_aggs.read_upload_manifest(spark, f"{root}/state", _t(spark, tables_dir, "books_info"))
 
 
-def stream_tag_baskets_job(spark, tables_dir):
+def stream_tag_baskets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag baskets from a stream of picks, late picks included."""
     root = new_location(spark, "stream_tag_baskets")
     stream_records.tag_picks_stream(_stream(spark, tables_dir, "tag_picks"), f"{root}/picks", f"{root}/cp")
     return stream_records.read_tag_baskets(spark, f"{root}/picks")
 
 
-def stream_generate_requests_job(spark, tables_dir, generator=prompts.outline_generator):
+def stream_generate_requests_job(spark: SparkSession, tables_dir: str,
+                                 generator: Callable[[str], str] = prompts.outline_generator) -> DataFrame:
+    """Results generated once per accepted request from a stream of requests."""
     root = new_location(spark, "stream_generate_requests")
     stream_records.generate_requests_stream(
         _stream(spark, tables_dir, "prompt_requests"), _t(spark, tables_dir, "prompt_templates"),
@@ -384,13 +446,14 @@ def stream_generate_requests_job(spark, tables_dir, generator=prompts.outline_ge
     return spark.read.schema(prompts.RESULT_SCHEMA).parquet(f"{root}/results").select(*cols)
 
 
-def _frozen_statistics(spark, tables_dir, root):
+def _frozen_statistics(spark: SparkSession, tables_dir: str, root: str):
     """Keyword weights and sentiment model from stored comments, written before a stream starts."""
     idf, model = text.frozen_statistics(_t(spark, tables_dir, "comments_tags"), _t(spark, tables_dir, "stopwords"))
     return write_new(idf, f"{root}/idf"), write_new(model, f"{root}/model")
 
 
-def annotate_reviews_stream_job(spark, tables_dir):
+def annotate_reviews_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews annotated as they arrive, with statistics frozen beforehand."""
     root = new_location(spark, "annotate_reviews_stream")
     idf, model = _frozen_statistics(spark, tables_dir, root)
     stream_records.annotate_stream(
@@ -399,7 +462,8 @@ def annotate_reviews_stream_job(spark, tables_dir):
     return spark.read.parquet(f"{root}/annotated").drop("batch_id")
 
 
-def ingest_landing_stream_job(spark, tables_dir):
+def ingest_landing_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files ingested as a stream, with one manifest row per file."""
     root = new_location(spark, "ingest_landing_stream")
     idf, model = _frozen_statistics(spark, tables_dir, root)
     stream_records.ingest_landing_stream(
