@@ -64,3 +64,20 @@ def test_ingest_staged_reviews(spark, sf_dir):
         assert r.book_id == resolved[r.seq]
         assert (r.comment_id, r.content, r.file_id) == (valid[r.seq].comment_id, valid[r.seq].content,
                                                         valid[r.seq].file_id)
+
+
+def test_ingest_rerun_replaces_rows(spark, sf_dir, tmp_path):
+    from bookpulse.plans.ingest import ingest_staged_reviews
+    from bookpulse.sources.tables import SCHEMAS, append_table
+
+    reviews = read_table(spark, sf_dir, "reviews")
+    comments, new_books, _ = ingest_staged_reviews(
+        reviews, read_table(spark, sf_dir, "books_info"), read_table(spark, sf_dir, "uploads"),
+        read_table(spark, sf_dir, "stopwords"))
+    comments = comments.cache()
+    target = str(tmp_path / "comments_tags")
+    append_table(comments, target, partition_by=["file_id"])
+    append_table(comments, target, partition_by=["file_id"])
+    stored = spark.read.schema(SCHEMAS["comments_tags"]).parquet(target)
+    assert stored.count() == comments.count()
+    assert stored.select("seq").distinct().count() == stored.count()
