@@ -108,6 +108,7 @@ def test_tag_baskets_bucket_size_does_not_matter(spark, data_root):
     from bookpulse.sources.tables import read_table
 
     picks = read_table(spark, f"{data_root}/odd", "tag_picks")
-    day = prompts.tag_baskets(picks).collect()
+    hour = prompts.tag_baskets(picks).collect()
     small = prompts.tag_baskets(picks, bucket_seconds=600).collect()
-    assert rows_of(day) == rows_of(small)
+    day = prompts.tag_baskets(picks, bucket_seconds=86_400).collect()
+    assert rows_of(hour) == rows_of(small) == rows_of(day)
