@@ -247,8 +247,7 @@ def extract_keywords_textrank(tokens: DataFrame, top_n: int = 5) -> DataFrame:
     batch is solved at once, and a document cut by a batch edge is carried over.
     """
     return (
-        tokens.select("id", "pos", "token")
-        .repartition("id")
+        spread(tokens.select("id", "pos", "token"), "id")
         .sortWithinPartitions("id", "pos")
         .mapInPandas(_textrank_partition(top_n), TEXTRANK_SCHEMA)
     )
