@@ -47,7 +47,7 @@ def size_text(size: Column) -> Column:
     expr = None
     for i, unit in enumerate(units):
         scaled = x / F.lit(float(1024 ** i))
-        text = F.concat(F.bround(scaled.cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string"), F.lit(" " + unit))
+        text = F.concat(F.bround(scaled.cast("decimal(38,18)"), 2).cast("decimal(38,2)").cast("string"), F.lit(" " + unit))
         cond = (x < F.lit(float(1024 ** (i + 1)))) if i < len(units) - 1 else F.lit(True)
         expr = F.when(cond, text) if expr is None else expr.when(cond, text)
     return expr
