@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables."""
+"""Run a SQL statement of a result in DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
