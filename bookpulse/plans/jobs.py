@@ -449,7 +449,8 @@ def stream_generate_requests_job(spark: SparkSession, tables_dir: str,
 def _frozen_statistics(spark: SparkSession, tables_dir: str, root: str):
     """Keyword weights and sentiment model from stored comments, written before a stream starts."""
     idf, model = text.frozen_statistics(_t(spark, tables_dir, "comments_tags"), _t(spark, tables_dir, "stopwords"))
-    return write_new(idf, f"{root}/idf"), write_new(model, f"{root}/model")
+    # The model is already written once by training; the keyword weights are written here.
+    return write_new(idf, f"{root}/idf"), model
 
 
 def annotate_reviews_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
