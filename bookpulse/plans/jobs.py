@@ -245,8 +245,7 @@ def book_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack every scope's cloud and store it, partitioned by type."""
     out = snapshots.write_snapshot(_t(spark, tables_dir, "comments_tags"), _t(spark, tables_dir, "uploads"))
-    written = write_new(out, new_location(spark, "cloud_snapshots"), partition_by=["type"])
-    return written.select(*snapshots.SNAPSHOT_COLUMNS)
+    return snapshots.store_snapshots(out, new_location(spark, "cloud_snapshots"))
 
 
 def fresh_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:

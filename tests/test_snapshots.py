@@ -98,3 +98,13 @@ def test_upload_cloud_cached_prefers_fresh(spark, tables):
         assert r.source == ("snapshot" if r.file_id in fresh else "computed")
     want = {(r.file_id, r.rank, r.name, r.value) for r in computed if r.file_id not in fresh}
     assert {(r.file_id, r.rank, r.name, r.value) for r in got if r.source == "computed"} == want
+
+
+def test_store_replaces_only_written_types(spark, sf_dir, tmp_path):
+    stored = read_table(spark, sf_dir, "cloud_snapshots")
+    target = str(tmp_path / "snapshots")
+    snapshots.store_snapshots(stored, target)
+    fresh_global = jobs.write_snapshot_job(spark, sf_dir).where("type = 'global'")
+    after = snapshots.store_snapshots(fresh_global, target)
+    assert rows_of(after.where("type = 'global'").collect()) == rows_of(fresh_global.collect())
+    assert rows_of(after.where("type <> 'global'").collect()) == rows_of(stored.where("type <> 'global'").collect())
