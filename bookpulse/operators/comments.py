@@ -19,11 +19,13 @@ SENTIMENT_ARGS = {"positive": POSITIVE, "negative": NEGATIVE}
 
 def dedupe_comments(comments: DataFrame) -> DataFrame:
     """One row per (book_id, comment_id, content) group, from its lowest-seq row, with copies."""
+    keys = ["book_id", "comment_id", "content"]
+    rest = [c for c in COMMENT_COLUMNS if c not in keys]
+    # The chosen row holds only non-key columns, so long contents cross the shuffle once.
     return (
-        comments.groupBy("book_id", "comment_id", "content")
-        .agg(F.min_by(F.struct(*COMMENT_COLUMNS), F.col("seq")).alias("_row"),
-             F.count(F.lit(1)).alias("copies"))
-        .select("_row.*", "copies")
+        comments.groupBy(*keys)
+        .agg(F.min_by(F.struct(*rest), F.col("seq")).alias("_row"), F.count(F.lit(1)).alias("copies"))
+        .select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in COMMENT_COLUMNS], "copies")
     )
 
 
