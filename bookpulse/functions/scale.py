@@ -12,6 +12,7 @@ DEFAULT_NOW = datetime(2025, 12, 31, tzinfo=timezone.utc)
 
 
 def now_literal(now: datetime | None) -> Column:
+    """A TIMESTAMP literal for ``now`` (UTC when naive), defaulting to the evaluation time."""
     now = now or DEFAULT_NOW
     if now.tzinfo is None:
         now = now.replace(tzinfo=timezone.utc)

@@ -23,6 +23,7 @@ def ustrip(c: Column) -> Column:
 
 
 def is_blank(c: Column) -> Column:
+    """True when the text is empty after stripping Unicode white space."""
     return F.length(ustrip(c)) == 0
 
 
@@ -56,4 +57,5 @@ def java_literal_pattern(text: str) -> str:
 
 
 def contains_any_char(c: Column, chars: str) -> Column:
+    """True when the text holds any of the given characters."""
     return c.rlike("[" + "".join("\\" + ch for ch in chars) + "]")

@@ -46,6 +46,7 @@ def catalogue(books: DataFrame) -> DataFrame:
 
 
 def comment_counts(comments: DataFrame) -> DataFrame:
+    """(book_id, comment_count) over stored comments, repeats included."""
     return comments.groupBy("book_id").agg(F.count(F.lit(1)).alias("comment_count"))
 
 

@@ -135,6 +135,7 @@ def upload_tag_cloud(comments: DataFrame, uploads: DataFrame, k: int = 100) -> D
 
 
 def book_tag_counts(comments: DataFrame) -> DataFrame:
+    """(book_id, name, count): label uses per book."""
     return tag_uses(comments).groupBy("book_id", "name").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -98,6 +98,7 @@ def sentiment_counts(comments: DataFrame) -> DataFrame:
 
 
 def finish_sentiment_stats(books_ids: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join per-book counts to the catalogue ids; zeros and NULL shares for books without comments."""
     joined = books_ids.join(counts, "book_id", "left")
     pos = F.coalesce("positive", F.lit(0)).cast("bigint")
     neg = F.coalesce("negative", F.lit(0)).cast("bigint")

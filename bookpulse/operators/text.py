@@ -115,6 +115,7 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, compare_lower: boo
 # Keywords ----------------------------------------------------------------------
 
 def term_frequencies(tokens: DataFrame) -> DataFrame:
+    """(id, token, tf): occurrences of each token in each document."""
     return tokens.groupBy("id", "token").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -368,6 +369,7 @@ def noun_phrase_labels(parsed: DataFrame) -> DataFrame:
 
 
 def label_allowed(c: Column) -> Column:
+    """True for 2-8 character labels holding none of the forbidden marks."""
     return F.length(c).between(LABEL_MIN, LABEL_MAX) & ~c.rlike("[" + LABEL_FORBIDDEN + "]")
 
 

@@ -28,6 +28,7 @@ def _latin1(content: Column) -> Column:
 
 
 def is_utf8(content: Column) -> Column:
+    """True when the bytes are valid UTF-8."""
     return F.is_valid_utf8(content.cast("string"))
 
 
@@ -46,11 +47,13 @@ def header_names(content: Column) -> Column:
 
 
 def missing_required(names: Column) -> Column:
+    """The required column names absent from a header, in schema order."""
     return F.filter(
         F.array(*[F.lit(c) for c in REQUIRED_REVIEW_COLUMNS]), lambda c: ~F.array_contains(names, c))
 
 
 def admitted(filename: Column, size: Column, missing: Column) -> Column:
+    """Whether a file may be ingested: .csv name without Chinese, size limit, full header."""
     return (
         filename.endswith(".csv")
         & ~filename.rlike("[一-龥]")

@@ -58,6 +58,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of a stored table under a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

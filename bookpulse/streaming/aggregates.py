@@ -18,6 +18,7 @@ from bookpulse.streaming.common import changelog_writer, latest_by_key, run_unti
 
 
 def sentiment_counts_stream(comments: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep per-book total, positive and negative counts from a comment stream."""
     counts = comments.groupBy("book_id").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("sentiment") == POSITIVE).alias("positive"),
@@ -27,6 +28,7 @@ def sentiment_counts_stream(comments: DataFrame, out: str, checkpoint: str) -> N
 
 
 def read_sentiment_stats(spark: SparkSession, out: str, books: DataFrame) -> DataFrame:
+    """Sentiment stats for every catalogue book from the maintained per-book counts."""
     return finish_sentiment_stats(books.select("book_id").distinct(), latest_by_key(spark, out, ["book_id"]))
 
 
@@ -38,6 +40,7 @@ def tag_book_stream(comments: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def read_global_tag_cloud(spark: SparkSession, out: str, k: int = 200) -> DataFrame:
+    """The global top-k cloud from the maintained (tag, book) state."""
     per_tb = latest_by_key(spark, out, ["name", "book_id"])
     per_tag = per_tb.groupBy("name").agg(
         F.sum("n").alias("total_count"), F.sum("p").alias("positive_count"),
@@ -49,6 +52,7 @@ def read_global_tag_cloud(spark: SparkSession, out: str, k: int = 200) -> DataFr
 
 
 def read_book_tag_cloud(spark: SparkSession, out: str, k: int = 50) -> DataFrame:
+    """Per-book top-k clouds from the maintained (tag, book) state."""
     per_tb = latest_by_key(spark, out, ["name", "book_id"]).select("book_id", "name", F.col("n").alias("count"))
     return clouds._per_book_top(per_tb, k).select(
         "book_id", "rank", "name", F.col("count").cast("double").alias("value"))

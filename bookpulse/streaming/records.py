@@ -188,5 +188,6 @@ def ingest_landing_stream(files: DataFrame, books: DataFrame, stopwords: DataFra
 
 
 def read_manifest(spark: SparkSession, out: str) -> DataFrame:
+    """The landing ingest's manifest: one row per processed file."""
     cols = [c.split(" ")[0] for c in MANIFEST_SCHEMA.split(", ")]
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/manifest").select(*cols)
