@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import packing, pii, simhash, toxicity
+from bookpulse.llm import packing, pii, simhash, toxicity, warc
 from bookpulse.session import ensure_shipped
 from bookpulse.sources.tables import table_path
 
@@ -49,3 +49,11 @@ def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packing.pack_documents(_read(spark, tables_dir, "documents"), tokenizer_definition())
+
+
+def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as a record of deduplicated WARC archives."""
+    number = lambda c: F.regexp_extract(c, r"-?\d+$", 0).cast("long")
+    return warc.archive_pages(_read(spark, tables_dir, "pages")).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))
