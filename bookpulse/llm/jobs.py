@@ -10,9 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import packing, pii, simhash, toxicity, warc
+from bookpulse.llm import packing, pii, quality, simhash, toxicity, warc
 from bookpulse.session import ensure_shipped
-from bookpulse.sources.tables import table_path
+from bookpulse.sources.tables import materialize, table_path
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,12 @@ def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.archive_pages(_read(spark, tables_dir, "pages")).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document, and whether fixed limits and learned rules keep it."""
+    stats = materialize(quality.text_statistics(_read(spark, tables_dir, "documents")), "text_statistics")
+    rules = quality.learn_rules(stats.join(_read(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return stats.select("doc_id", *quality.BASE_STATISTICS, failed.alias("base_failed"),
+                        (~failed & quality.rejects(rules).isNull()).alias("kept"))
