@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import packing, pii, quality, simhash, toxicity, warc
+from bookpulse.llm import lines, packing, pii, quality, simhash, topk, toxicity, warc
 from bookpulse.session import ensure_shipped
 from bookpulse.sources.tables import materialize, table_path
 
@@ -66,3 +66,16 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return stats.select("doc_id", *quality.BASE_STATISTICS, failed.alias("base_failed"),
                         (~failed & quality.rejects(rules).isNull()).alias("kept"))
+
+
+def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    return lines.remove_repeated_lines(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches by integer inner product for every vector whose id is divisible by 20."""
+    whole = F.transform("embedding", lambda x: F.floor(F.lit(64) * x.cast("double")))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _read(spark, tables_dir, "embeddings").where(sound).select("vec_id", whole.alias("vector"))
+    return topk.top_products(vectors, vectors.where("vec_id % 20 = 0"))
