@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import lines, packing, pii, quality, simhash, topk, toxicity, warc
+from bookpulse.llm import bpe, licenses, lines, packing, pii, quality, simhash, topk, toxicity, warc
 from bookpulse.session import ensure_shipped
 from bookpulse.sources.tables import materialize, table_path
 
@@ -43,7 +43,7 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, digest and places of the personal data in every document."""
-    return pii.personal_data(_read(spark, tables_dir, "documents"), pii.train_field()).drop("masked")
+    return pii.personal_data(_read(spark, tables_dir, "documents"), pii.train_field())
 
 
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +79,17 @@ def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = _read(spark, tables_dir, "embeddings").where(sound).select("vec_id", whole.alias("vector"))
     return topk.top_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def license_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known licences among all documents and their lines."""
+    return licenses.scan(_read(spark, tables_dir, "documents"), licenses.known_digests(spark))
+
+
+def byte_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to byte-level BPE ids and decoded again, as counts and digests."""
+    ranks = bpe.read_ranks(tokenizer_definition("byte_bpe_50k.tiktoken"))
+    encoded = bpe.encode(_read(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
