@@ -68,6 +68,17 @@ def _simhashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _features(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each word hash followed by a hash of the word with the next one in its line, or with the line's end.
+
+    Pairs keep a word that fills over half of a line from deciding the line's fingerprint alone.
+    """
+    after = np.append(words[1:], np.uint64(0))[: len(words)]
+    after[bounds[1:] - 1] = 0
+    pairs = (words ^ (after >> np.uint64(31)) ^ (after * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+    return np.stack([words, (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)], axis=1).ravel()
+
+
 def line_table(docs: DataFrame, *, min_words: int = 3) -> DataFrame:
     """One row per line of at least ``min_words`` words: place, digest of its normalised words, SimHash, word hashes."""
 
@@ -77,6 +88,9 @@ def line_table(docs: DataFrame, *, min_words: int = 3) -> DataFrame:
             counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
             words, codes, starts = split_words(lists.flatten())
             bare = pc.utf8_lower(pc.replace_substring_regex(words, r"[^\pL\pN]+", ""))
+            # Words of punctuation alone are no words of the normalised line.
+            real = pc.greater(pc.binary_length(bare), 0).to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
+            codes, starts = codes[real], np.concatenate([[0], np.cumsum(real)])[starts]
             digest = xxhash.xxh64_intdigest
             hashes = np.array([digest(w) for w in joined(bare).split(" ")], dtype=np.uint64)
             owner = np.repeat(np.arange(len(counts)), counts)
@@ -90,7 +104,7 @@ def line_table(docs: DataFrame, *, min_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(owner[used])), pa.array(number[used].astype(np.int32)),
                 pa.array([xxhash.xxh3_128_digest(whole[8 * a : 8 * b]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
-                pa.array(_simhashes(own, bounds).view(np.int64)),
+                pa.array(_simhashes(_features(own, bounds), 2 * bounds).view(np.int64)),
                 pa.array([short[4 * a : 4 * b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
             ], ["doc_id", "line", "digest", "simhash", "words"])
 
@@ -120,15 +134,13 @@ def _link_crowd(least: float):
         words = [np.frombuffer(w, np.uint32) for w in table["words"].to_pylist()]
         groups, both = Groups(len(values)), cut < len(values)
         for x, y in near_pairs(values[:cut], values[cut:] if both else None, RADIUS):
-            y = y + cut if both else y
-            while True:  # groups grow as pairs are confirmed, and pairs inside a group need no check
+            y, step = y + cut if both else y, 64
+            while len(x):  # groups grow as pairs are confirmed, and pairs inside a group need no check
                 apart = groups.of[x] != groups.of[y]
                 x, y = x[apart], y[apart]
-                if not len(x):
-                    break
-                near = np.array([similar(words[a], words[b], least) for a, b in zip(x[:256].tolist(), y[:256].tolist(), strict=True)])
-                groups.link(x[:256][near], y[:256][near])
-                x, y = x[256:], y[256:]
+                near = np.array([similar(words[a], words[b], least) for a, b in zip(x[:step].tolist(), y[:step].tolist(), strict=True)], bool)
+                groups.link(x[:step][near], y[:step][near])
+                x, y, step = x[step:], y[step:], 2 * step
         moved = np.flatnonzero(groups.of != np.arange(len(values)))
         return pa.table({"a": table["node"].take(pa.array(moved)), "b": table["node"].take(pa.array(groups.of[moved]))})
 
