@@ -534,7 +534,7 @@ def annotate_reviews(reviews: DataFrame, stopwords: DataFrame, idf: DataFrame |
     annotated = (
         texts.join(summaries, "id", "left").join(kws, "id", "left").join(scores, "id", "left")
         .select(
-            "content", "summary",
+            "content", F.when(F.col("summary") == "", ustrip(F.col("content"))).otherwise(F.col("summary")).alias("summary"),
             F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
             F.when(F.col("score") > 0, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE)).alias("sentiment"),
         )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
+from bookpulse.functions.text import ustrip
 from bookpulse.sources.tables import REQUIRED_REVIEW_COLUMNS, REVIEW_COLUMNS
 
 MAX_UPLOAD_BYTES = 16 * 1024 * 1024
@@ -43,7 +44,7 @@ def header_names(content: Column) -> Column:
     text = F.when(is_utf8(first_bytes), F.decode(first_bytes, "UTF-8")).otherwise(first)
     text = F.regexp_replace(text, "^﻿", "")
     text = F.regexp_replace(text, "\r$", "")
-    return F.transform(F.split(text, ",", -1), lambda n: F.trim(n))
+    return F.transform(F.split(text, ",", -1), ustrip)
 
 
 def missing_required(names: Column) -> Column:
@@ -87,6 +88,7 @@ def decode_file(data: bytes) -> str:
 
 def csv_records(text: str):
     """(header names, records) of a CSV text; blank lines are not records."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a review may fill its whole file
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     if header is None:

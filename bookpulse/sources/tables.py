@@ -105,14 +105,9 @@ def append_table(df: DataFrame, location: str, partition_by: list[str] | None =
     With dynamic partition overwrite a retried write of the same ``file_id``
     replaces its earlier rows instead of duplicating them.
     """
-    spark = df.sparkSession
     if partition_by:
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(location)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(location))
     else:
         df.write.mode("append").parquet(location)
 

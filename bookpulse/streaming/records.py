@@ -51,7 +51,8 @@ def generate_requests_stream(requests: DataFrame, templates: DataFrame, results:
     spark = requests.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["request_id"])
+        first = F.min_by(F.struct(*batch.columns), "requested_at")
+        batch = batch.groupBy("request_id").agg(first.alias("first")).select("first.*")
         existing = _read_if_present(spark, results)
         out = generate_batch(batch, templates, generator, existing=existing)
         out.write.mode("append").parquet(f"{results}/batch_id={batch_id}")

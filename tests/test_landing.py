@@ -108,3 +108,15 @@ def test_profile_and_parse_match_plain_python(spark, data_root, folder):
            for r in jobs.profile_landing_files_job(spark, tables).collect()}
     assert got == profiles
     assert {tuple(r) for r in jobs.parse_landing_files_job(spark, tables).collect()} == records
+
+
+def test_long_fields_and_stray_quotes_parse(spark):
+    head = b"book_id\t,book_title,comment_id,content\n"
+    # Made-up files: one review of a million characters, and a quote that is never closed.
+    files = spark.createDataFrame([
+        ("g1", "a.csv", datetime(2025, 1, 1), head + b"1,t,c1," + b"x" * 1_000_000 + b"\n2,t,c2,short\n"),
+        ("g2", "b.csv", datetime(2025, 1, 2), head + b'3,t,c3,"never closed\n' + b"4,t,c4,more\n" * 20_000),
+    ], "file_id string, filename string, upload_time timestamp, content binary")
+    got = {(r["file_id"], r["comment_id"]): len(r["content"]) for r in landing.parse_landing_files(files).collect()}
+    assert got == {("g1", "c1"): 1_000_000, ("g1", "c2"): 5, ("g2", "c3"): len("never closed\n" + "4,t,c4,more\n" * 20_000)}
+    assert all(r["missing_columns"] == [] for r in landing.profile_landing_files(files).collect())

@@ -88,7 +88,7 @@ def test_generate_batch_captures_failures(spark, sf_dir):
         if len(prompt) % 3 == 0:
             raise RuntimeError("model unavailable")
         if len(prompt) % 3 == 1:
-            return ""
+            return "" if len(prompt) % 2 else {"text": "not a string"}
         return "draft:" + prompt[:10]
 
     out = jobs.generate_batch_job(spark, sf_dir, generator=stub)
