@@ -10,7 +10,8 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ class Lookup:
     def __call__(self, key: Column) -> Column:
         return F.try_element_at(F.get(self.maps, (F.crc32(key) % self.size).cast("int")), key)
 
+    def once(self, use: Callable[[Lookup], Column]) -> Column:
+        """``use`` applied to this lookup, with the literal in the query once, however often ``use`` looks things up."""
+        def bound(maps: Column) -> Column:
+            lookup = copy(self)
+            lookup.maps = maps
+            return use(lookup)
+
+        return F.get(F.transform(F.array(self.maps), bound), F.lit(0))
+
 
 def read_ranks(rank_file: str) -> dict[str, int]:
     """Ranks by byte piece from the lines of a rank file: base64 bytes and a number each."""
@@ -74,9 +84,10 @@ def encode(docs: DataFrame, ranks: dict[str, int], *, frequent_docs: int = 4000,
     some = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(1, docs.count() // frequent_docs))) == 0)
     used = (some.select(F.explode(words).alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(frequent_words)
             .repartition(docs.sparkSession.sparkContext.defaultParallelism))
-    known = Lookup([(r["word"], r["ids"]) for r in used.select("word", fold(as_bytes(F.col("word")), lookup).alias("ids")).collect()], "array<int>")
-    return docs.withColumn("words", words).withColumn("ids", F.flatten(F.transform(
-        "words", lambda w: F.coalesce(known(w), fold(as_bytes(w), lookup))))).drop("words")
+    folded = used.select("word", lookup.once(lambda ranks: fold(as_bytes(F.col("word")), ranks)).alias("ids"))
+    known = Lookup([(r["word"], r["ids"]) for r in folded.collect()], "array<int>")
+    ids = lookup.once(lambda ranks: F.flatten(F.transform(words, lambda w: F.coalesce(known(w), fold(as_bytes(w), ranks)))))
+    return docs.withColumn("ids", ids)
 
 
 def decode(ids: Column, ranks: dict[str, int]) -> Column:
