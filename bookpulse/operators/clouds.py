@@ -19,6 +19,8 @@ from bookpulse.functions.scale import minmax_scale
 from bookpulse.operators.catalog import sample_books
 from bookpulse.operators.comments import POSITIVE
 
+TAG_PARTS = 16
+
 
 def tag_uses(comments: DataFrame, column: str = "labels") -> DataFrame:
     """One row per non-NULL array element: (book_id, sentiment, name)."""
@@ -35,15 +37,6 @@ def tag_book_counts(comments: DataFrame) -> DataFrame:
     )
 
 
-def tag_totals(comments: DataFrame) -> DataFrame:
-    """Per tag: total_count, positive_count and exact distinct book_count."""
-    return tag_book_counts(comments).groupBy("name").agg(
-        F.sum("n").alias("total_count"),
-        F.sum("p").alias("positive_count"),
-        F.count("book_id").alias("book_count"),
-    )
-
-
 def _top_k_scaled(per_tag: DataFrame, key: F.Column, weight: F.Column, k: int,
                   extra: list[str]) -> DataFrame:
     """Global top-k by integer ``key`` desc then name, ranked and scaled to 1..100."""
@@ -59,16 +52,30 @@ def _top_k_scaled(per_tag: DataFrame, key: F.Column, weight: F.Column, k: int,
     )
 
 
-def global_tag_cloud(comments: DataFrame, k: int = 200) -> DataFrame:
-    """Top-k labels by 0.4n + 0.3p + 0.3b (ranked on 4n+3p+3b), scaled to 1..100."""
+def tag_totals(counts: DataFrame) -> DataFrame:
+    """Per tag of ``tag_book_counts``: total_count, positive_count and exact distinct book_count."""
+    return counts.groupBy("name").agg(
+        F.sum("n").alias("total_count"),
+        F.sum("p").alias("positive_count"),
+        F.count("book_id").alias("book_count"),
+    )
+
+
+def global_cloud_of(counts: DataFrame, k: int = 200) -> DataFrame:
+    """The global cloud from the rows of ``tag_book_counts``."""
+    per_tag = tag_totals(counts)
     n, p, b = F.col("total_count"), F.col("positive_count"), F.col("book_count")
     return _top_k_scaled(
-        tag_totals(comments), 4 * n + 3 * p + 3 * b,
-        F.lit(0.4) * n + F.lit(0.3) * p + F.lit(0.3) * b, k,
+        per_tag, 4 * n + 3 * p + 3 * b, F.lit(0.4) * n + F.lit(0.3) * p + F.lit(0.3) * b, k,
         ["total_count", "positive_count", "book_count"],
     )
 
 
+def global_tag_cloud(comments: DataFrame, k: int = 200) -> DataFrame:
+    """Top-k labels by 0.4n + 0.3p + 0.3b (ranked on 4n+3p+3b), scaled to 1..100."""
+    return global_cloud_of(tag_book_counts(comments), k)
+
+
 def global_tag_cloud_simple(comments: DataFrame, k: int = 200) -> DataFrame:
     """Top-k labels by 0.6n + 0.4p (no book term), scaled to 1..100."""
     per_tag = tag_uses(comments).groupBy("name").agg(
@@ -110,13 +117,22 @@ def upload_tag_cloud(comments: DataFrame, uploads: DataFrame, k: int = 100) -> D
     """Per completed upload: labels over all comments of its books, top k, unscaled.
 
     weight = 0.4n + 0.3(p/n) + 0.3(b/|B|), ranked on the weight rounded to 9 places.
-    Comments are reduced to (book, tag) counts before joining the upload lists.
+    """
+    return upload_cloud_of(tag_book_counts(comments), uploads, k)
+
+
+def upload_cloud_of(counts: DataFrame, uploads: DataFrame, k: int = 100) -> DataFrame:
+    """The clouds of completed uploads from the rows of ``tag_book_counts``.
+
+    A book's tags are dealt to ``TAG_PARTS`` parts by name and each upload meets all of
+    them, so a book that very many uploads name is joined in several tasks.
     """
     ub = completed_upload_books(uploads)
     sizes = ub.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_books"))
-    per_book = tag_book_counts(comments.join(ub.select("book_id").distinct(), "book_id", "left_semi"))
+    per_book = counts.withColumn("part", F.pmod(F.xxhash64("name"), F.lit(TAG_PARTS)).cast("int"))
     per_tag = (
-        ub.join(per_book, "book_id")
+        ub.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TAG_PARTS - 1))))
+        .join(per_book, ["book_id", "part"])
         .groupBy("file_id", "name")
         .agg(F.sum("n").alias("total_count"), F.sum("p").alias("positive_count"),
              F.count(F.lit(1)).alias("book_count"))
@@ -134,26 +150,27 @@ def upload_tag_cloud(comments: DataFrame, uploads: DataFrame, k: int = 100) -> D
     )
 
 
-def book_tag_counts(comments: DataFrame) -> DataFrame:
-    """(book_id, name, count): label uses per book."""
-    return tag_uses(comments).groupBy("book_id", "name").agg(F.count(F.lit(1)).alias("count"))
-
-
 def _per_book_top(counts: DataFrame, k: int) -> DataFrame:
+    counts = counts.select("book_id", "name", F.col("n").alias("count"))
     w = Window.partitionBy("book_id").orderBy(F.col("count").desc(), "name")
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def book_tag_cloud(comments: DataFrame, k: int = 50) -> DataFrame:
     """Per book: its k most used labels, value = raw count as a double."""
-    return _per_book_top(book_tag_counts(comments), k).select(
+    return book_cloud_of(tag_book_counts(comments), k)
+
+
+def book_cloud_of(counts: DataFrame, k: int = 50) -> DataFrame:
+    """The clouds of all books from the rows of ``tag_book_counts``."""
+    return _per_book_top(counts, k).select(
         "book_id", "rank", "name", F.col("count").cast("double").alias("value")
     )
 
 
 def book_tag_cloud_scaled(comments: DataFrame, k: int = 50) -> DataFrame:
     """Per book: its k most used labels with counts scaled to 12..60 (36 when flat)."""
-    top = _per_book_top(book_tag_counts(comments), k)
+    top = _per_book_top(tag_book_counts(comments), k)
     return top.select(
         "book_id", "rank", "name",
         minmax_scale(F.col("count"), 12, 60, 36, by=("book_id",)).alias("value"),
@@ -163,7 +180,16 @@ def book_tag_cloud_scaled(comments: DataFrame, k: int = 50) -> DataFrame:
 
 def keyword_cloud(comments: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent keywords (not labels), scaled to 12..60 (36 when flat)."""
-    counts = tag_uses(comments, "keywords").groupBy("name").agg(F.count(F.lit(1)).alias("count"))
+    return keyword_cloud_of(keyword_counts(comments), k)
+
+
+def keyword_counts(comments: DataFrame) -> DataFrame:
+    """Uses of every keyword."""
+    return tag_uses(comments, "keywords").groupBy("name").agg(F.count(F.lit(1)).alias("count"))
+
+
+def keyword_cloud_of(counts: DataFrame, k: int = 100) -> DataFrame:
+    """The keyword cloud from the rows of ``keyword_counts``."""
     top = counts.orderBy(F.col("count").desc(), "name").limit(k)
     order = Window.partitionBy().orderBy(F.col("count").desc(), "name")
     return top.select(
@@ -186,6 +212,48 @@ def recommended_tags(books: DataFrame, comments: DataFrame, n_books: int = 5, k:
     return top.select(F.row_number().over(order).alias("rank"), "name", "count")
 
 
+def related_tags(comments: DataFrame, k: int = 10) -> DataFrame:
+    """Per tag, the k tags that most often accompany it in the same comments.
+
+    Similarity is the number of comments with both tags by the number with either. Copies
+    of a comment (equal ``seq``) count once. Pairs are formed within one comment's labels
+    and counted before the shuffle.
+    """
+    tags = comments.select("seq", F.array_distinct(F.array_compact("labels")).alias("tags")).dropDuplicates(["seq"])
+    first = tags.select("tags", F.explode("tags").alias("tag"))
+    uses = first.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"))
+    pairs = (first.select("tag", F.explode("tags").alias("companion")).where("tag < companion")
+             .groupBy("tag", "companion").agg(F.count(F.lit(1)).alias("together")))
+    scored = (pairs.join(uses, "tag")
+              .join(uses.select(F.col("tag").alias("companion"), F.col("uses").alias("other_uses")), "companion")
+              .withColumn("similarity", F.col("together") / (F.col("uses") + F.col("other_uses") - F.col("together"))))
+    both = F.array(F.struct("tag", "companion"), F.struct(F.col("companion").alias("tag"), F.col("tag").alias("companion")))
+    w = Window.partitionBy("tag").orderBy(F.col("similarity").desc(), "companion")
+    return (scored.select(F.inline(both), "together", "similarity")
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("tag", "rank", "companion", "together", "similarity"))
+
+
+def tag_trends(comments: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per month of upload and tag: uses, share of the month's uses, positive share, and the share a month before.
+
+    ``previous_share`` is 0 if only the tag was unused in the month before, and null if that
+    month has no uses. Uses are counted per upload before they meet the upload's month.
+    """
+    per_file = comments.select("file_id", "sentiment", F.explode("labels").alias("tag")).where("tag is not null").groupBy(
+        "file_id", "tag").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("sentiment") == POSITIVE).alias("p"))
+    months = uploads.select("file_id", F.trunc(F.to_date("upload_time"), "month").alias("start"))
+    monthly = per_file.join(months, "file_id").groupBy("start", "tag").agg(F.sum("n").alias("count"), F.sum("p").alias("p"))
+    totals = monthly.groupBy("start").agg(F.sum("count").alias("total"))
+    shares = monthly.join(totals, "start").withColumn("share", F.col("count") / F.col("total"))
+    after = F.add_months("start", 1).alias("start")
+    earlier = shares.select(after, "tag", F.col("share").alias("before"))
+    active = totals.select(after, F.lit(0.0).alias("none"))
+    return shares.join(earlier, ["start", "tag"], "left").join(active, "start", "left").select(
+        F.date_format("start", "yyyy-MM").alias("month"), "tag", "count", "share",
+        (F.col("p") / F.col("count")).alias("positive_share"), F.coalesce("before", "none").alias("previous_share"))
+
+
 _USES = "(SELECT book_id, sentiment, unnest(labels) AS name FROM comments_tags)"
 
 GLOBAL_TAG_CLOUD_SQL = f"""
@@ -274,3 +342,27 @@ WITH b AS (SELECT book_id FROM
 SELECT CAST(rank AS INTEGER) AS rank, name, CAST(n AS BIGINT) AS count
 FROM (SELECT *, row_number() OVER (ORDER BY n DESC, name) AS rank FROM t) WHERE rank <= 10
 """
+
+RELATED_TAGS_SQL = """
+WITH c AS (SELECT DISTINCT seq, name FROM (SELECT seq, unnest(labels) AS name FROM comments_tags) WHERE name IS NOT NULL),
+     u AS (SELECT name, count(*) AS n FROM c GROUP BY name),
+     t AS (SELECT a.name AS tag, b.name AS companion, count(*) AS together
+           FROM c a JOIN c b ON a.seq = b.seq AND a.name <> b.name GROUP BY a.name, b.name),
+     s AS (SELECT t.*, together::DOUBLE / (x.n + y.n - together) AS similarity
+           FROM t JOIN u x ON x.name = tag JOIN u y ON y.name = companion)
+SELECT tag, CAST(rank AS INTEGER) AS rank, companion, together, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, companion) AS rank FROM s)
+WHERE rank <= 10
+"""
+
+TAG_TRENDS_SQL = """
+WITH u AS (SELECT date_trunc('month', upload_time) AS m, sentiment, name
+           FROM (SELECT file_id, sentiment, unnest(labels) AS name FROM comments_tags) JOIN uploads USING (file_id)
+           WHERE name IS NOT NULL),
+     t AS (SELECT m, name, count(*) AS n, count(*) FILTER (WHERE sentiment = '正面') AS p FROM u GROUP BY m, name),
+     s AS (SELECT *, n::DOUBLE / sum(n) OVER (PARTITION BY m) AS share FROM t)
+SELECT strftime(s.m, '%Y-%m') AS month, s.name AS tag, CAST(s.n AS BIGINT) AS count, s.share,
+       s.p::DOUBLE / s.n AS positive_share,
+       CASE WHEN s.m - INTERVAL 1 MONTH IN (SELECT m FROM t) THEN coalesce(b.share, 0) END AS previous_share
+FROM s LEFT JOIN s b ON b.m = s.m - INTERVAL 1 MONTH AND b.name = s.name
+"""

@@ -222,6 +222,21 @@ def generation_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prompts.generation_status(_t(spark, tables_dir, "generation_results"))
 
 
+def generation_result_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every writing task in full."""
+    return prompts.generation_result_detail(_t(spark, tables_dir, "generation_results"))
+
+
+def related_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten labels that most often accompany each label."""
+    return clouds.related_tags(_t(spark, tables_dir, "comments_tags"))
+
+
+def tag_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each label's monthly uses and shares."""
+    return clouds.tag_trends(_t(spark, tables_dir, "comments_tags"), _t(spark, tables_dir, "uploads"))
+
+
 def generation_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's 20 newest writing tasks without content."""
     return prompts.generation_history(_t(spark, tables_dir, "generation_results"))
@@ -413,6 +428,13 @@ def stream_global_tag_cloud_job(spark: SparkSession, tables_dir: str) -> DataFra
     return stream_aggs.read_global_tag_cloud(spark, f"{root}/state")
 
 
+def stream_keyword_cloud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyword cloud maintained from a comment stream."""
+    root = new_location(spark, "stream_keyword_cloud")
+    stream_aggs.keyword_stream(_stream(spark, tables_dir, "comments_tags"), f"{root}/state", f"{root}/cp")
+    return stream_aggs.read_keyword_cloud(spark, f"{root}/state")
+
+
 def stream_book_tag_cloud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-book top-50 clouds maintained from a comment stream."""
     root = new_location(spark, "stream_book_tag_cloud")

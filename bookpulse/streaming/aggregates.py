@@ -41,21 +41,22 @@ def tag_book_stream(comments: DataFrame, out: str, checkpoint: str) -> None:
 
 def read_global_tag_cloud(spark: SparkSession, out: str, k: int = 200) -> DataFrame:
     """The global top-k cloud from the maintained (tag, book) state."""
-    per_tb = latest_by_key(spark, out, ["name", "book_id"])
-    per_tag = per_tb.groupBy("name").agg(
-        F.sum("n").alias("total_count"), F.sum("p").alias("positive_count"),
-        F.count("book_id").alias("book_count"))
-    n, p, b = F.col("total_count"), F.col("positive_count"), F.col("book_count")
-    return clouds._top_k_scaled(
-        per_tag, 4 * n + 3 * p + 3 * b, F.lit(0.4) * n + F.lit(0.3) * p + F.lit(0.3) * b, k,
-        ["total_count", "positive_count", "book_count"])
+    return clouds.global_cloud_of(latest_by_key(spark, out, ["name", "book_id"]), k)
 
 
 def read_book_tag_cloud(spark: SparkSession, out: str, k: int = 50) -> DataFrame:
     """Per-book top-k clouds from the maintained (tag, book) state."""
-    per_tb = latest_by_key(spark, out, ["name", "book_id"]).select("book_id", "name", F.col("n").alias("count"))
-    return clouds._per_book_top(per_tb, k).select(
-        "book_id", "rank", "name", F.col("count").cast("double").alias("value"))
+    return clouds.book_cloud_of(latest_by_key(spark, out, ["name", "book_id"]), k)
+
+
+def keyword_stream(comments: DataFrame, out: str, checkpoint: str) -> None:
+    """State per keyword: its uses."""
+    run_until_caught_up(clouds.keyword_counts(comments), checkpoint, changelog_writer(out))
+
+
+def read_keyword_cloud(spark: SparkSession, out: str, k: int = 100) -> DataFrame:
+    """The keyword cloud from the maintained uses."""
+    return clouds.keyword_cloud_of(latest_by_key(spark, out, ["name"]), k)
 
 
 def manifest_stream(reviews: DataFrame, out: str, checkpoint: str) -> None:

@@ -11,7 +11,7 @@ from bookpulse.sources.tables import read_table
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_approx_cloud_within_bounds(spark, data_root, folder):
     comments = read_table(spark, f"{data_root}/{folder}", "comments_tags")
-    exact_all = {r.name: r for r in clouds.tag_totals(comments).collect()}
+    exact_all = {r.name: r for r in clouds.tag_totals(clouds.tag_book_counts(comments)).collect()}
     weights = sorted((0.4 * r.total_count + 0.3 * r.positive_count + 0.3 * r.book_count
                       for r in exact_all.values()), reverse=True)
     w200 = weights[min(199, len(weights) - 1)]

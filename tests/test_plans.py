@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from bookpulse.plans import jobs
@@ -45,6 +47,17 @@ def test_per_key_top_k_is_limited_before_the_shuffle(spark, sf_dir, name):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("name", ["upload_tag_cloud", "book_cloud_cached", "upload_cloud_cached"])
+def test_tags_are_counted_before_books_are_gathered(spark, sf_dir, name):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(getattr(jobs, f"{name}_job")(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"hashpartitioning\(name#\d+, book_id#\d+", plan)
+
+
 def test_global_top_k_and_pruned_scan(spark, sf_dir):
     df = jobs.global_tag_cloud_job(spark, sf_dir)
     df.collect()

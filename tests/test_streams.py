@@ -70,6 +70,16 @@ def test_stream_clouds_and_counts(spark, tables, tmp_path):
         comments.sentiment_stats(books, ct).collect())
 
 
+def test_stream_keyword_cloud(spark, tables, tmp_path):
+    live, rest = staged(tmp_path, f"{tables}/comments_tags.parquet", "comments_tags", order_by="book_id")
+    state, cp = str(tmp_path / "kw"), str(tmp_path / "cp")
+    for _ in range(2):
+        aggregates.keyword_stream(stream_table(spark, live, "comments_tags"), state, cp)
+        rest()
+    want = clouds.keyword_cloud(read_table(spark, tables, "comments_tags"))
+    assert rows_of(aggregates.read_keyword_cloud(spark, state).collect()) == rows_of(want.collect())
+
+
 def test_stream_upload_manifest(spark, tables, tmp_path):
     live, rest = staged(tmp_path, f"{tables}/reviews.parquet", "reviews", order_by="content")
     state, cp = str(tmp_path / "m"), str(tmp_path / "cp")
