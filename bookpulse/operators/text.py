@@ -158,30 +158,6 @@ def extract_keywords_tfidf(tokens: DataFrame, top_n: int = 5, idf: DataFrame | N
 TEXTRANK_SCHEMA = "id long, rank int, keyword string, score double"
 
 
-def textrank_scores(tokens: list[str], damping: float = 0.85, tol: float = 1e-13,
-                    max_iter: int = 10_000) -> dict[str, float]:
-    """Weighted TextRank on the adjacency graph of one token sequence."""
-    nodes = sorted(set(tokens))
-    index = {t: i for i, t in enumerate(nodes)}
-    seq = np.fromiter((index[t] for t in tokens), dtype=np.int64, count=len(tokens))
-    a, b = seq[:-1], seq[1:]
-    keep = a != b
-    src = np.concatenate([a[keep], b[keep]])
-    dst = np.concatenate([b[keep], a[keep]])
-    n = len(nodes)
-    strength = np.bincount(src, minlength=n).astype(float)
-    s = np.full(n, 1 - damping)
-    if len(src):
-        share = 1.0 / strength[dst]
-        for _ in range(max_iter):
-            nxt = (1 - damping) + damping * np.bincount(src, weights=share * s[dst], minlength=n)
-            done = np.max(np.abs(nxt - s)) < tol
-            s = nxt
-            if done:
-                break
-    return dict(zip(nodes, s.tolist()))
-
-
 def _rank_textrank(pdf: pd.DataFrame, top_n: int, damping: float = 0.85, tol: float = 1e-13,
                    max_iter: int = 10_000) -> pd.DataFrame:
     """TextRank for every document in ``pdf`` (rows sorted by id, pos) in one fixed point.
@@ -207,6 +183,8 @@ def _rank_textrank(pdf: pd.DataFrame, top_n: int, damping: float = 0.85, tol: fl
             s = nxt
             if done:
                 break
+        else:
+            raise RuntimeError(f"TextRank did not converge in {max_iter} steps")
     first = np.unique(node, return_index=True)[1]
     nodes = pd.DataFrame({"id": ids[first], "keyword": pdf["token"].to_numpy()[first], "score": s})
     nodes = nodes.sort_values(["id", "score"], ascending=[True, False], kind="mergesort")
@@ -264,7 +242,8 @@ def summarize(docs: DataFrame, stopwords: DataFrame, n: int = 2, delimiter: str
     computed as sum over its terms of (sentences holding the term - 1), so no
     sentence pairs are ever formed. After documents are spread by id, every step
     is keyed by id (a window over (id, term), aggregates by (id, sentence)), so the
-    job needs no shuffle beyond that one and no join except the broadcast stop list.
+    job needs no shuffle beyond that one. Only sentence numbers are sorted and grouped; the
+    chosen sentences are taken from the document at the end, so work grows with its length.
     """
     s = ustrip(F.col(text_col))
     short = (F.length(s) < 10) | (count_occurrences(s, delimiter) < 2)
@@ -272,26 +251,23 @@ def summarize(docs: DataFrame, stopwords: DataFrame, n: int = 2, delimiter: str
     # A short text is its own single "sentence", so no row carries the whole text.
     base = spread(docs.select("id", short.alias("_short"),
                               F.when(short, F.array(s)).otherwise(pieces).alias("_pieces")), "id")
-    sentences = base.select("id", "_short", F.posexplode_outer("_pieces").alias("sidx", "sentence"))
+    sentences = base.where(~F.col("_short")).select("id", F.posexplode("_pieces").alias("sidx", "sentence"))
     terms = sentences.select(
-        "*",
-        F.explode_outer(F.when(~F.col("_short"), F.array_distinct(token_array(F.col("sentence")))))
-        .alias("token"),
-    )
+        "id", "sidx", F.explode_outer(F.array_distinct(token_array(F.col("sentence")))).alias("token"))
     stop = F.broadcast(stop_list(stopwords).withColumn("_stop", F.lit(True)))
     terms = terms.join(stop, terms["token"] == stop["word"], "left").drop("word")
     is_term = F.col("token").isNotNull() & F.col("_stop").isNull()
     holders = F.count(F.when(is_term, F.lit(1))).over(Window.partitionBy("id", "token"))
     terms = terms.withColumn("_gain", F.when(is_term, holders - 1).otherwise(0))
-    scored = terms.groupBy("id", "_short", "sidx", "sentence").agg(F.sum("_gain").alias("centrality"))
+    scored = terms.groupBy("id", "sidx").agg(F.sum("_gain").alias("centrality"))
     w = Window.partitionBy("id").orderBy(F.col("centrality").desc(), "sidx")
     ranked = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    joined = ranked.groupBy("id", "_short").agg(
-        F.array_sort(F.collect_list(F.when(F.col("sentence").isNotNull(), F.struct("sidx", "sentence"))))
-        .alias("_chosen"))
-    text = F.array_join(F.transform("_chosen", lambda x: F.concat(x["sentence"], F.lit(delimiter))), "")
-    return joined.select(
-        "id", F.when(F.col("_short"), F.col("_chosen")[0]["sentence"]).otherwise(text).alias("summary"))
+    chosen = ranked.groupBy("id").agg(F.array_sort(F.collect_list("sidx")).alias("_chosen"))
+    text = F.array_join(F.transform(
+        F.coalesce("_chosen", F.array().cast("array<int>")),
+        lambda i: F.concat(F.get("_pieces", i), F.lit(delimiter))), "")
+    return base.join(chosen, "id", "left").select(
+        "id", F.when(F.col("_short"), F.get("_pieces", F.lit(0))).otherwise(text).alias("summary"))
 
 
 # Parser-based labels ---------------------------------------------------------------

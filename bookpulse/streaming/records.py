@@ -132,6 +132,11 @@ def _parse_and_annotate(files: DataFrame, ordinals: DataFrame, stopwords: DataFr
     return records, annotated
 
 
+def _caused_by_content(exc: Exception) -> bool:
+    """Whether Python code failed on a file's bytes; a lost executor or a full disk says nothing about the file."""
+    return "api.python.PythonException" in str(exc)
+
+
 def ingest_landing_stream(files: DataFrame, books: DataFrame, stopwords: DataFrame, idf: DataFrame,
                           model: DataFrame, out: str, checkpoint: str) -> None:
     """Ingest arriving files oldest first: data rows, then one manifest row per file.
@@ -142,7 +147,8 @@ def ingest_landing_stream(files: DataFrame, books: DataFrame, stopwords: DataFra
     so it runs file by file in (upload_time, file_id) order. A file's catalogue
     and comment rows go to its own ``file_id`` partition and its manifest row
     last, so a replay skips files with a manifest row and rewrites a half-written
-    file. A failing file gets a 'failed' manifest row and never stops the next.
+    file. A file whose content cannot be parsed gets a 'failed' manifest row and never
+    stops the next; any other fault ends the batch, which the next start replays.
     """
     spark = files.sparkSession
 
@@ -165,8 +171,9 @@ def ingest_landing_stream(files: DataFrame, books: DataFrame, stopwords: DataFra
             try:
                 shared = _parse_and_annotate(todo.where(F.col("file_id").isin(admitted)), ordinals,
                                              stopwords, idf, model)
-            except Exception:  # fall back to one file at a time, so one bad file fails alone
-                shared = None
+            except Exception as exc:  # parse one file at a time, so that one bad file fails alone
+                if not _caused_by_content(exc):
+                    raise
         for i, meta in enumerate(metas):
             prof = profiles[meta.file_id]
             f = todo.where(F.col("file_id") == meta.file_id)
@@ -180,9 +187,12 @@ def ingest_landing_stream(files: DataFrame, books: DataFrame, stopwords: DataFra
                     else:
                         one = ordinals.where(F.col("file_id") == meta.file_id)
                         records, annotated = _parse_and_annotate(f, one, stopwords, idf, model)
-                    row = _resolve_and_store(spark, f, records, annotated, books, out)
-                except Exception as exc:  # a bad file is recorded, never fatal to the stream
+                except Exception as exc:
+                    if not _caused_by_content(exc):
+                        raise
                     row = failed(meta.file_id, prof.filename, f"{type(exc).__name__}: {exc}")
+                else:
+                    row = _resolve_and_store(spark, f, records, annotated, books, out)
             row.drop("file_id").write.mode("overwrite").parquet(f"{out}/manifest/file_id={meta.file_id}")
 
     run_until_caught_up(files, checkpoint, on_batch, output_mode="append")

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from bookpulse.operators import text
 from bookpulse.sources.tables import SCHEMAS, read_table
@@ -66,3 +67,26 @@ def test_ingest_stream(spark, sf_dir, tmp_path):
     assert sorted((r.comment_id, r.book_id) for r in comments) == [("c1", "b1"), ("c4", "b19"), ("c5", "b3")]
     seqs = {r.comment_id: r.seq for r in comments}
     assert seqs["c1"] == 0 * 2 ** 32 + 1 and seqs["c4"] == 2 * 2 ** 32 + 1
+
+
+def test_a_fault_after_the_first_write_is_replayed(spark, sf_dir, tmp_path, monkeypatch):
+    stop = read_table(spark, sf_dir, "stopwords")
+    idf, model = text.frozen_statistics(read_table(spark, sf_dir, "comments_tags"), stop)
+    books = spark.createDataFrame([], SCHEMAS["books_info"])
+    landing_dir, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    write_landing(landing_dir, FILES[:1])
+
+    def ingest():
+        records.ingest_landing_stream(stream_table(spark, landing_dir, "landing_files"), books, stop, idf, model, out, cp)
+
+    def fail(*_):
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(records, "ordered_book_ids", fail)
+        with pytest.raises(Exception, match="storage is away"):
+            ingest()
+    assert not os.path.exists(f"{out}/manifest")
+    ingest()
+    assert [(r.file_id, r.status) for r in records.read_manifest(spark, out).collect()] == [("f1", "completed")]
+    assert spark.read.parquet(f"{out}/comments_tags").count() == 1

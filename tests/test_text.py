@@ -139,6 +139,14 @@ def test_summarize_hand_cases(spark):
     assert got[3] == "猫很可爱。狗也可爱。"
 
 
+def test_summary_of_one_very_long_sentence(spark):
+    # Made-up text: every word differs, so that a copy of the sentence per word would not fit into memory.
+    long = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)}{chr(97 + i // 17576)}" for i in range(60_000))
+    df = spark.createDataFrame([(1, f"wbaaa waaaa。{long}。wcaaa。")], "id long, content string")
+    stop = spark.createDataFrame([("也",)], "word string")
+    assert text.summarize(df, stop).collect()[0].summary == f"wbaaa waaaa。{long}。"
+
+
 def py_dep_labels(tables, match):
     parsed = load(tables, "parsed_tokens")
     kws = {r["seq"]: r["keywords"] or [] for r in load(tables, "comments_tags")}
