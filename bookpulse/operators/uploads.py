@@ -148,7 +148,7 @@ def delete_uploads(uploads: DataFrame, books: DataFrame, comments: DataFrame,
     report = found.join(per_file, "file_id", "left").select(
         "file_id",
         F.coalesce("_found", F.lit(False)).alias("found"),
-        F.when(F.col("_found"), F.coalesce(F.size("book_ids"), F.lit(0))).otherwise(0).cast("bigint").alias("books_reported"),
+        F.when(F.col("_found"), F.coalesce(F.array_size("book_ids"), F.lit(0))).otherwise(0).cast("bigint").alias("books_reported"),
         F.coalesce("nb", F.lit(0)).cast("bigint").alias("book_rows_deleted"),
         F.coalesce("nc", F.lit(0)).cast("bigint").alias("comment_rows_deleted"),
     )

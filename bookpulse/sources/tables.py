@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REVIEW_COLUMNS = [
     "book_id", "book_title", "author", "cover_url", "publisher", "pub_year",
@@ -86,16 +87,24 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` with the rows of one table partition together, so that it gets few files.
+
+    Adaptive execution splits a partition that is too large for one task.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def write_new(df: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new location and return the table read back.
 
     Reading back cuts the lineage: later steps scan the written files instead of
     recomputing the plan.
     """
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
+        gathered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+    else:
+        df.write.mode("errorifexists").parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
@@ -106,7 +115,7 @@ def append_table(df: DataFrame, location: str, partition_by: list[str] | None =
     replaces its earlier rows instead of duplicating them.
     """
     if partition_by:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(location))
     else:
         df.write.mode("append").parquet(location)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bookpulse.operators import prompts, uploads
-from bookpulse.sources.tables import read_table
+from bookpulse.sources.tables import append_table, read_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -49,3 +49,11 @@ def test_generate_batch_skips_stored_requests(spark, tables):
     assert again.count() == 0
     ids = [r.task_id for r in first.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_an_upload_is_written_to_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id", "concat('f', id % 5) AS file_id")
+    append_table(rows, str(tmp_path / "t"), partition_by=["file_id"])
+    append_table(rows.where("file_id = 'f1'").limit(10), str(tmp_path / "t"), partition_by=["file_id"])
+    assert [len(list((tmp_path / "t" / f"file_id=f{i}").glob("*.parquet"))) for i in range(5)] == [1] * 5
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3210
