@@ -1,30 +1,29 @@
 """Removal of lines that repeat across documents, exactly or nearly.
 
-Lines are normalised to lower-case words without punctuation. Equal ones are grouped by digest. Different ones get a
-SimHash; two that differ in at most three of its bits agree on all but three of its blocks, so lines meet where the
-other blocks are equal. Candidates are checked by their edit distance in words, and one occurrence of each connected
-group is kept.
+Lines are normalised to lower-case words without punctuation. Equal ones are grouped by digest. Of different ones, two
+are near copies if few enough word edits turn one into the other. So few edits leave some runs of three words as they
+are, and a line's rarest runs, one more than the edits can break, are sure to hold one that both lines have. Lines meet
+where they share such a run, so no near copy is missed. They are then checked by their edit distance in words, and one
+occurrence of each connected group is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.llm.components import Groups, connected_components
-from bookpulse.llm.simhash import near_pairs
-from bookpulse.llm.words import joined, split_words
+from bookpulse.llm.words import joined, ranges, split_words
 from bookpulse.sources.tables import materialize
 
-RADIUS = 3
 NODE = "struct<doc_id: long, line: int>"
+TILE = 256
 
 
 def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
@@ -54,33 +53,8 @@ def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     return int(row[-1]) <= room
 
 
-def _simhashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """SimHash of each range of word hashes; ranges are not empty."""
-    out, n = np.empty(len(starts) - 1, dtype=np.uint64), len(starts) - 1
-    at = 0
-    while at < n:
-        end = max(at + 1, int(np.searchsorted(starts, starts[at] + 100_000, side="right")) - 1)
-        bits = np.unpackbits(hashes[starts[at] : starts[end]].astype(">u8").view(np.uint8)).reshape(-1, 64)
-        ones = np.add.reduceat(bits, starts[at:end] - starts[at], axis=0, dtype=np.int32)
-        size = np.diff(starts[at : end + 1])[:, None]
-        out[at:end] = np.packbits(2 * ones > size, axis=1).view(">u8").ravel()
-        at = end
-    return out
-
-
-def _features(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each word hash followed by a hash of the word with the next one in its line, or with the line's end.
-
-    Pairs keep a word that fills over half of a line from deciding the line's fingerprint alone.
-    """
-    after = np.append(words[1:], np.uint64(0))[: len(words)]
-    after[bounds[1:] - 1] = 0
-    pairs = (words ^ (after >> np.uint64(31)) ^ (after * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.stack([words, (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)], axis=1).ravel()
-
-
 def line_table(docs: DataFrame, *, min_words: int = 3) -> DataFrame:
-    """One row per line of at least ``min_words`` words: place, digest of its normalised words, SimHash, word hashes."""
+    """One row per line of at least ``min_words`` words: place, digest of its normalised words, word hashes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,80 +78,165 @@ def line_table(docs: DataFrame, *, min_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(owner[used])), pa.array(number[used].astype(np.int32)),
                 pa.array([xxhash.xxh3_128_digest(whole[8 * a : 8 * b]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
-                pa.array(_simhashes(_features(own, bounds), 2 * bounds).view(np.int64)),
                 pa.array([short[4 * a : 4 * b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
-            ], ["doc_id", "line", "digest", "simhash", "words"])
+            ], ["doc_id", "line", "digest", "words"])
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(cut, "doc_id long, line int, digest binary, simhash long, words binary")
+    return rows.mapInArrow(cut, "doc_id long, line int, digest binary, words binary")
+
+
+def _runs(flat: np.ndarray, size: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """36-bit hashes of all runs of ``length`` words, and their number in each line; runs may hang over a line's ends."""
+    rim, count = length - 1, size + length - 1
+    padded = np.zeros(int((count + rim).sum()) if len(size) else 0, np.uint64)
+    starts = np.cumsum(count + rim) - (count + rim)
+    padded[ranges(starts + rim, size)] = flat
+    at, mixed = ranges(starts, count), np.zeros(int(count.sum()), np.uint64)
+    for i in range(length):
+        mixed = (mixed ^ padded[at + i]) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i + 1)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(28), count
+
+
+def _flat(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All word hashes of a column of lines, and the number of words of each line."""
+    return np.frombuffer(b"".join(words.to_pylist()), np.uint32), pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+
 
+def _run_length(least: float) -> int:
+    """Words in a run: at most three, and so few that the edits allowed cannot break every run of a line."""
+    return 3 if least >= 1 else min(3, int(1 / (1 - least) + 1e-9))
 
-def _bands(simhash: Column, distinct: int) -> Column:
-    """Numbers that two fingerprints within the radius share at least one of.
 
-    The fingerprint is cut into blocks and every choice of all blocks but ``RADIUS`` is one number. More blocks give
-    longer numbers, so that few different lines share one however many lines there are; the pairs found are the same.
+def _breakable(size: int, least: float) -> int:
+    """The most runs of a line of ``size`` words that a similar line can lack; 0 if only equal lines are similar.
+
+    An edit breaks as many runs as a run has words, but a word put in breaks one less, and a longer line has at least as
+    many words put in as it is longer.
+    """
+    other = np.arange(size, int(size / least) + 2)
+    edits = ((1 - least) * other + 1e-9).astype(np.int64)
+    return int((_run_length(least) * edits - (other - size))[other - size <= edits].max())
+
+
+def _common_runs(distinct: DataFrame, least: float, sample: int = 20_000, most: int = 100_000) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that occur repeatedly in a sample of lines, sorted, and how often, up to 255.
+
+    They only decide which runs of a line count as rare. Any answer gives the same links; a good one lets fewer lines meet.
     """
-    blocks = next((b for b in (5, 6, 7) if distinct < 1 << (64 * (b - RADIUS) // b - 1)), 8)
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    masks = [sum(((1 << (edges[i + 1] - edges[i])) - 1) << edges[i] for i in kept) for kept in combinations(range(blocks), blocks - RADIUS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    return F.array(*[F.xxhash64(F.lit(i), simhash.bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, _ = _runs(*_flat(batch.column(0)), _run_length(least))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["run"])
+
+    share = max(1, distinct.count() // sample)
+    counts = (distinct.where(F.pmod("id", F.lit(share)) == 0).select("words").mapInArrow(runs, "run long")
+              .groupBy("run").count().where("count > 1").orderBy(F.desc("count")).limit(most).collect())
+    found = np.array(sorted((r["run"], min(r["count"], 255)) for r in counts), dtype=np.uint64).reshape(-1, 2)
+    return found[:, 0].copy(), found[:, 1].copy()
+
+
+def rare_runs(distinct: DataFrame, *, least: float = 0.8) -> DataFrame:
+    """``run, id``: the rarest runs of each line, as many as it takes for any two similar lines to share one."""
+    shared = distinct.sparkSession.sparkContext.broadcast(_common_runs(distinct, least))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, often = shared.value
+        for batch in batches:
+            flat, size = _flat(batch.column(1))
+            runs, count = _runs(flat, size, _run_length(least))
+            if len(common):
+                at = np.minimum(np.searchsorted(common, runs), len(common) - 1)
+                runs |= np.where(common[at] == runs, often[at], 0).astype(np.uint64) << np.uint64(36)
+            lengths, kind = np.unique(size, return_inverse=True)
+            broken = np.array([_breakable(n, least) for n in lengths.tolist()], np.int64)[kind]
+            owner = np.repeat(np.arange(len(size)), count)
+            order = np.lexsort((runs, owner))
+            runs = runs[order]
+            wanted = np.where(broken > 0, np.minimum(broken + 1, count), 0)
+            at = ranges(np.cumsum(count) - count, wanted)
+            runs, owner = runs[at], owner[at]
+            new = np.append(True, (np.diff(runs) != 0) | (np.diff(owner) != 0))[: len(runs)]
+            yield pa.RecordBatch.from_arrays([pa.array(runs[new].view(np.int64)), batch.column(0).take(pa.array(owner[new]))], ["run", "id"])
+
+    return distinct.select("id", "words").mapInArrow(pick, "run long, id long")
+
+
+def _bags(flat: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """How many words of each line fall into each of 64 classes, up to 255."""
+    cell = np.repeat(np.arange(len(size)) * 64, size) + flat % 64
+    return np.minimum(np.bincount(cell, minlength=64 * len(size)), 255).astype(np.uint8).reshape(-1, 64)
+
+
+def _may_match(bag_a: np.ndarray, bag_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float) -> np.ndarray:
+    """False where the word counts alone take more edits than allowed: an edit changes them by two, a change of length by one."""
+    apart = (np.maximum(bag_a, bag_b) - np.minimum(bag_a, bag_b)).sum(axis=-1, dtype=np.int32)
+    room = ((1 - least) * np.maximum(size_a, size_b) + 1e-9).astype(np.int64)
+    return apart <= 2 * room - np.abs(size_a - size_b)
 
 
 def _link_crowd(least: float):
     def link(table: pa.Table) -> pa.Table:
-        own = table["own"].to_numpy()
-        order = np.argsort(own, kind="stable")
-        table, cut = table.take(pa.array(order)), int((own == 0).sum())
-        values = table["simhash"].to_numpy().view(np.uint64)
-        words = [np.frombuffer(w, np.uint32) for w in table["words"].to_pylist()]
-        groups, both = Groups(len(values)), cut < len(values)
-        for x, y in near_pairs(values[:cut], values[cut:] if both else None, RADIUS):
-            y, step = y + cut if both else y, 64
-            while len(x):  # groups grow as pairs are confirmed, and pairs inside a group need no check
-                apart = groups.of[x] != groups.of[y]
-                x, y = x[apart], y[apart]
-                near = np.array([similar(words[a], words[b], least) for a, b in zip(x[:step].tolist(), y[:step].tolist(), strict=True)], bool)
-                groups.link(x[:step][near], y[:step][near])
-                x, y, step = x[step:], y[step:], 2 * step
-        moved = np.flatnonzero(groups.of != np.arange(len(values)))
+        column = table["words"].combine_chunks()
+        flat, size = _flat(column)
+        own, bags = table["own"].to_numpy(), _bags(flat, size)
+        words = np.split(flat, np.cumsum(size)[:-1])
+        groups, both = Groups(len(size)), own.any()
+        order = np.argsort(size, kind="stable")
+        left, right = (order[own[order] == 0], order[own[order] == 1]) if both else (order, order)
+        for i in range(0, len(left), TILE):
+            mine = left[i : i + TILE]
+            for j in range(0 if both else i, len(right), TILE):
+                other = right[j : j + TILE]
+                if size[other[0]] * least > size[mine[-1]] + 1 or size[mine[0]] * least > size[other[-1]] + 1:
+                    continue
+                x, y = np.nonzero(_may_match(bags[mine][:, None], bags[other][None], size[mine][:, None], size[other][None], least))
+                x, y, step = mine[x], other[y], 64
+                while len(x):  # groups grow as pairs are confirmed, and pairs inside a group need no check
+                    apart = groups.of[x] != groups.of[y]
+                    x, y = x[apart], y[apart]
+                    near = np.array([similar(words[a], words[b], least) for a, b in zip(x[:step].tolist(), y[:step].tolist(), strict=True)], bool)
+                    groups.link(x[:step][near], y[:step][near])
+                    x, y, step = x[step:], y[step:], 2 * step
+        moved = np.flatnonzero(groups.of != np.arange(len(size)))
         return pa.table({"a": table["node"].take(pa.array(moved)), "b": table["node"].take(pa.array(groups.of[moved]))})
 
     return link
 
 
-def line_links(lines: DataFrame, distinct: DataFrame, *, least: float = 0.8, crowd: int = 4096) -> DataFrame:
-    """Links between different lines that are near copies; nodes are ``(doc_id, line)`` of a line's first occurrence.
+def line_links(distinct: DataFrame, *, least: float = 0.8, few: int = 12, crowd: int = 4096) -> DataFrame:
+    """Links that connect all different lines whose edit similarity is at least ``least``.
 
-    Where two lines meet they are checked as a pair. Where more meet, a task checks the crowd and returns only links that
-    connect it; crowds beyond ``crowd`` lines are cut into parts, and every two parts meet.
+    ``distinct`` has one row per different line: ``id``, a hash of it, ``node``, the ``(doc_id, line)`` of its first
+    occurrence, and ``words``. Where up to ``few`` lines meet they are checked as pairs. Where more meet, a task checks the
+    crowd and returns only links that connect it; crowds beyond ``crowd`` lines are cut into parts, and every two parts meet.
     """
-    banded = distinct.select("node", "simhash", F.explode(_bands(F.col("simhash"), distinct.count())).alias("band"))
-    entry = F.struct("simhash", "node")
-    met = materialize(banded.groupBy("band").agg(F.count("*").alias("n"), F.min(entry).alias("one"), F.max(entry).alias("two")).where(
-        (F.col("n") > 2) | (F.col("n") == 2) & (F.bit_count(F.col("one.simhash").bitwiseXOR(F.col("two.simhash"))) <= RADIUS)), "line_bands")
-    texts = lines.select(F.struct("doc_id", "line").alias("node"), "words")
-
-    def words_of(nodes: DataFrame, name: str) -> DataFrame:
-        return nodes.join(texts.select(F.col("node").alias(name), F.col("words").alias(f"words_{name}")).dropDuplicates([name]), name)
-
-    pairs = met.where("n = 2").select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
-
-    def check(first: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for a, b in first:
-            yield pa.array([similar(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32), least)
-                            for x, y in zip(a, b, strict=True)], pa.bool_())
-
-    pairs = words_of(words_of(pairs, "a"), "b").where(F.arrow_udf(check, "boolean")("words_a", "words_b")).select("a", "b")
-    crowds = met.where("n > 2").select("band", F.ceil(F.col("n") / crowd).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    members = (words_of(banded.join(crowds, "band").withColumnRenamed("node", "a"), "a")
-               .select(F.col("a").alias("node"), "simhash", F.col("words_a").alias("words"), "band", "parts")
+    met = materialize(rare_runs(distinct, least=least).withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1"), "line_runs")
+    # Near copies share many runs; the same lines need to meet only once.
+    once = materialize(met.groupBy("run", "n").agg(F.bit_xor("id").alias("all"), F.min("id").alias("low"), F.max("id").alias("high"))
+                       .groupBy("n", "all", "low", "high").agg(F.min("run").alias("run")).select("run", "n"), "line_meetings")
+    small = met.drop("n").join(once.where(F.col("n") <= few).select("run"), "run")
+    pairs = (small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "run").where("a < b").select("a", "b").distinct())
+
+    def check(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for a, b in columns:
+            (flat_a, size_a), (flat_b, size_b) = _flat(a), _flat(b)
+            near = _may_match(_bags(flat_a, size_a), _bags(flat_b, size_b), size_a, size_b, least)
+            end_a, end_b = np.cumsum(size_a), np.cumsum(size_b)
+            for i in np.flatnonzero(near).tolist():
+                near[i] = similar(flat_a[end_a[i] - size_a[i] : end_a[i]], flat_b[end_b[i] - size_b[i] : end_b[i]], least)
+            yield pa.array(near)
+
+    for name in ("a", "b"):
+        pairs = pairs.join(distinct.select(F.col("id").alias(name), F.col("node").alias(f"node_{name}"), F.col("words").alias(f"words_{name}")), name)
+    pairs = pairs.where(F.arrow_udf(check, "boolean")("words_a", "words_b")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    crowds = once.where(F.col("n") > few).select("run", F.ceil(F.col("n") / crowd).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    members = (met.drop("n").join(crowds, "run").join(distinct.select("id", "node", "words"), "id")
                .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("node", "simhash", "words", "band", (F.col("part") > F.col("other")).cast("int").alias("own"),
+               .select("node", "words", "run", (F.col("part") > F.col("other")).cast("int").alias("own"),
                        F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    crowded = members.groupBy("band", "low", "high").applyInArrow(_link_crowd(least), f"a {NODE}, b {NODE}")
+    crowded = members.groupBy("run", "low", "high").applyInArrow(_link_crowd(least), f"a {NODE}, b {NODE}")
     return pairs.unionByName(crowded)
 
 
@@ -190,9 +249,9 @@ def remove_repeated_lines(docs: DataFrame, *, min_words: int = 3, least: float =
     """
     lines = materialize(line_table(docs, min_words=min_words), "lines")
     place = F.struct("doc_id", "line")
-    distinct = materialize(lines.groupBy("digest").agg(
-        F.min(place).alias("node"), F.max(place).alias("last"), F.min("simhash").alias("simhash")), "distinct_lines")
-    groups = connected_components(line_links(lines, distinct, least=least))
+    distinct = materialize(lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line", "words")).alias("first"), F.max(place).alias("last")).select(
+        "digest", F.xxhash64("digest").alias("id"), F.struct("first.doc_id", "first.line").alias("node"), "last", "first.words"), "distinct_lines")
+    groups = connected_components(line_links(distinct, least=least))
     kept = distinct.join(groups, "node", "left").where("component is not null or node <> last").select(
         "digest", F.coalesce("component", "node").alias("kept"))
     dropped = (lines.select("doc_id", "line", "digest").join(kept, "digest").where(F.col("kept") != place)

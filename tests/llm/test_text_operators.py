@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bookpulse.llm import bpe, jobs, licenses, lines, packing, pii, quality, simhash, toxicity
@@ -93,34 +94,48 @@ def test_repeated_lines_keep_the_first_occurrence(docs, empty):
     got = {r["doc_id"]: r for r in lines.remove_repeated_lines(docs).collect()}
     assert got[0]["text"] is None and got[1]["text"] == "" and got[3]["text"] == "a"
     assert got[5]["text"] == LINE
-    # The second line of document 7 differs in one word of thirteen, which changes more than three fingerprint bits.
-    assert [got[i]["n_removed"] for i in (5, 6, 7, 13)] == [0, 1, 1, 1]
+    # The second line of document 7 differs in one word of thirteen.
+    assert [got[i]["n_removed"] for i in (5, 6, 7, 13)] == [0, 1, 2, 1]
     assert got[5]["component"] == "clash"
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
-def test_similar_lines_match_all_pairs(spark):
+@pytest.mark.parametrize("few", [2, 12])
+def test_similar_lines_match_all_pairs(spark, few):
     rng = np.random.default_rng(11)
     texts = []
-    for _ in range(12):  # invented lines in versions that differ in up to four words
-        words = [f"w{n}" for n in rng.integers(0, 500, 60)]
-        for _ in range(8):
+    for size in [4, 5, 6, 8, 10, 12, 12, 15, 20, 25, 30, 41, 60, 150]:  # invented lines in versions up to and beyond the limit
+        words = [f"w{n}" for n in rng.integers(0, 60, size)]
+        for _ in range(10):
             changed = list(words)
-            for at in rng.integers(0, 60, rng.integers(0, 5)):
-                changed[at] = f"v{rng.integers(0, 500)}"
+            for _ in range(rng.integers(0, size // 5 + 2)):
+                at, kind = rng.integers(0, len(changed)), rng.integers(0, 3)
+                changed[at : at + int(kind > 0)] = [] if kind == 1 else [f"v{rng.integers(0, 60)}"]
             texts.append(" ".join(changed))
     order = rng.permutation(len(texts))
     docs = spark.createDataFrame([(i, texts[k]) for i, k in enumerate(order.tolist())], "doc_id long, text string")
-    rows = sorted(lines.line_table(docs).collect(), key=lambda r: r["doc_id"])
+    table = lines.line_table(docs).select("digest", F.struct("doc_id", "line").alias("node"), "words", F.col("doc_id").alias("id"))
+    rows = sorted(table.collect(), key=lambda r: r["id"])
+    place = {r["id"]: i for i, r in enumerate(rows)}
     words = [np.frombuffer(r["words"], np.uint32) for r in rows]
-    near = [[j for j, b in enumerate(rows) if ((a["simhash"] ^ b["simhash"]) % (1 << 64)).bit_count() <= 3 and lines.similar(words[i], words[j], 0.8)]
-            for i, a in enumerate(rows)]
-    group = list(range(len(rows)))
-    for _ in rows:
-        group = [min(group[j] for j in own) for own in near]
+
+    def groups(links):
+        of = list(range(len(rows)))
+        for _ in rows:
+            for a, b in links:
+                of[a] = of[b] = min(of[a], of[b])
+        return of
+
+    near = [(i, j) for i in range(len(rows)) for j in range(i) if lines.similar(words[i], words[j], 0.8)]
+    runs = {i: set() for i in range(len(rows))}
+    for r in lines.rare_runs(table).collect():
+        runs[place[r["id"]]].add(r["run"])
+    assert all(runs[i] & runs[j] for i, j in near if rows[i]["digest"] != rows[j]["digest"])
+    links = [(place[r["a"]["doc_id"]], place[r["b"]["doc_id"]]) for r in lines.line_links(table, few=few, crowd=8).collect()]
+    same = [(i, j) for i, j in near if rows[i]["digest"] == rows[j]["digest"]]
+    assert groups(links + same) == groups(near)
     got = {r["doc_id"]: r["n_removed"] for r in lines.remove_repeated_lines(docs).collect()}
-    assert got == {i: int(g != i) for i, g in enumerate(group)}
-    assert sum(got.values()) > len(texts) - len(set(texts))
+    assert [got[r["id"]] for r in rows] == [int(g != i) for i, g in enumerate(groups(near))]
 
 
 def test_edit_similarity_matches_the_full_table():
