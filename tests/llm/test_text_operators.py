@@ -162,6 +162,20 @@ def test_personal_data(docs, empty):
     assert pii.personal_data(empty, field).count() == 0
 
 
+def test_numbers_beside_a_pattern_match_are_kept():
+    field = pii.train_field()
+    cases = {  # invented numbers, of which the patterns match only one each
+        "dial 202-555-0199, +12025550123 today": "dial <phone>, <phone> today",
+        "dial +12025550123, 202-555-0199 today": "dial <phone>, <phone> today",
+        "card 4111111111111111, 4000123412341234 expired": "card <card>, <card> expired",
+        "card 4000123412341234, 4111111111111111, 4000123412341235 expired": "card <card>, <card>, <card> expired",
+    }
+    found = pii.find_spans(pa.array(list(cases)), field)
+    assert [pii.mask(text, spans) for text, _, spans in found] == list(cases.values())
+    assert pii.outside("mailto:ann@x.org", ("email", 0, 16), [("email", 7, 16)]) == []
+    assert pii.outside("10.0.0.1:8080", ("ip", 0, 13), [("ip", 0, 8)]) == []
+
+
 def test_field_learns_its_sentences():
     field = pii.train_field()
     wrong = 0
