@@ -7,6 +7,9 @@ compared: a whole document, and every line of it as a notice.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,28 +17,10 @@ from pyspark.sql import functions as F
 SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "non infringement": "noninfringement",
              "organisation": "organization", "merchantibility": "merchantability", "copyright owner": "copyright holder", "favour": "favor"}
 
-#: Short notices and whole texts of common licences.
-KNOWN = {
+#: Short notices of common licences.
+NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", """
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""],
-    "ISC": ["""
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "Licensed under the GNU General Public License, version 3."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
@@ -43,6 +28,40 @@ THIS SOFTWARE."""],
     "all-rights-reserved": ["All rights reserved."],
 }
 
+#: Titles that files of the short licences carry above the copyright line; their stored texts have none.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "BSD License"],
+}
+
+
+def published_forms(name: str, text: str) -> set[str]:
+    """The forms in which files carry a licence text.
+
+    Files leave out the title or the advice after the terms, fill in the copyright line (which is no part of the canonical
+    text), number lists or not, and write web addresses with ``http`` or ``https``.
+    """
+    if name in TITLES:
+        bodies = {text, re.sub(r"(?m)^\s*\d\.\s", "", text)}
+        return {f"{title}\n{rights}\n{body}" for title in ["", *TITLES[name]] for rights in ("", "All rights reserved.") for body in bodies}
+    forms = {text, re.sub(r"(?m)^\s*Copyright \[yyyy\].*$", "", text)}
+    end = re.search(r"(?m)^\s*END OF TERMS AND CONDITIONS\s*$", text)
+    if end:
+        forms |= {text[: end.start()], text[: end.end()]}
+    forms |= {form.lstrip().partition("\n\n")[2] for form in forms}
+    return {re.sub("https?://", scheme, form) for form in forms for scheme in ("http://", "https://")}
+
+
+def known_texts() -> dict[str, list[str]]:
+    """The notices of each licence and the published forms of its whole text."""
+    known = {name: list(texts) for name, texts in NOTICES.items()}
+    for file in files("bookpulse.llm").joinpath("license_texts").iterdir():
+        name = file.name.removesuffix(".txt").removesuffix("-University")
+        known.setdefault(name, []).extend(published_forms(name, file.read_text(encoding="utf-8")))
+    return known
+
 
 def canonical(text: Column) -> Column:
     """Lower-case words without punctuation, copyright lines, and variant spellings, single-spaced.
@@ -61,11 +80,12 @@ def digest(text: Column) -> Column:
     return F.sha2(F.nullif(canonical(text), F.lit("")), 256)
 
 
-def known_digests(spark: SparkSession, known: dict[str, list[str]] = KNOWN) -> DataFrame:
-    """``text_digest, license_id`` of known licence texts."""
-    rows = [(name, text) for name, texts in known.items() for text in texts]
-    texts = spark.createDataFrame(rows, "license_id string, text string")
-    return texts.groupBy(digest(F.col("text")).alias("text_digest")).agg(F.min("license_id").alias("license_id"))
+def known_digests(spark: SparkSession, known: dict[str, list[str]] | None = None) -> DataFrame:
+    """``text_digest, license_id`` of known licence texts, by default all of ``known_texts``."""
+    pairs = [(name, text) for name, texts in (known_texts() if known is None else known).items() for text in texts]
+    texts = spark.createDataFrame(pairs, "license_id string, text string")
+    rows = texts.groupBy(digest(F.col("text")).alias("text_digest")).agg(F.min("license_id").alias("license_id")).collect()
+    return spark.createDataFrame(rows, "text_digest string, license_id string")
 
 
 def scan(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import re
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -191,6 +192,27 @@ def test_license_scan(spark, docs):
     assert got[5]["license_id"] is None and got[0]["notices"] == [] and len(got) == len(TEXTS)
 
 
+def test_whole_license_files_are_known(spark):
+    def text(name):
+        return files("bookpulse.llm").joinpath("license_texts", f"{name}.txt").read_text(encoding="utf-8")
+
+    line = "Copyright (c) 2021 Example Authors"  # an invented owner
+    apache = text("Apache-2.0")
+    cases = [(name, text(name)) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")] + [
+        ("MIT", f"MIT License\n\n{line}\n\n{text('MIT')}"), ("MIT", f"The MIT License (MIT)\n{line}\n{text('MIT')}"), ("MIT", f"{line}\n\n{text('MIT')}"),
+        ("ISC", f"ISC License\n\n{line}\n\n{text('ISC')}"),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\n{line}\nAll rights reserved.\n\n{text('BSD-3-Clause')}"),
+        ("BSD-2-Clause", f"{line}\n{text('BSD-2-Clause')}"),
+        ("Apache-2.0", apache.replace("Copyright [yyyy] [name of copyright owner]", line)),
+        ("Apache-2.0", apache[: apache.index("APPENDIX")]),
+        ("GPL-3.0", text("GPL-3.0").replace("https://", "http://")),
+        (None, text("GPL-3.0") + "with one more condition"),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r["license_id"] for r in licenses.scan(docs, licenses.known_digests(spark)).collect()}
+    assert [got[i] for i in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_byte_tokens_match_the_reference_encoder(docs):
     definition = jobs.tokenizer_definition("byte_bpe_50k.tiktoken")
     ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in definition.splitlines())}
