@@ -204,11 +204,11 @@ def _link_crowd(least: float):
     return link
 
 
-def line_links(distinct: DataFrame, *, least: float = 0.8, few: int = 12, crowd: int = 4096) -> DataFrame:
+def line_links(distinct: DataFrame, *, least: float = 0.8, few: int = 64, crowd: int = 4096) -> DataFrame:
     """Links that connect all different lines whose edit similarity is at least ``least``.
 
     ``distinct`` has one row per different line: ``id``, a hash of it, ``node``, the ``(doc_id, line)`` of its first
-    occurrence, and ``words``. Where up to ``few`` lines meet they are checked as pairs. Where more meet, a task checks the
+    occurrence, and ``words``. Where up to ``few`` lines meet they are checked as pairs, each once. Where more meet, a task checks the
     crowd and returns only links that connect it; crowds beyond ``crowd`` lines are cut into parts, and every two parts meet.
     """
     met = materialize(rare_runs(distinct, least=least).withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1"), "line_runs")
