@@ -176,18 +176,28 @@ def _may_match(bag_a: np.ndarray, bag_b: np.ndarray, size_a: np.ndarray, size_b:
 
 
 def _link_crowd(least: float):
+    # Lines that this task has linked already carry one number; their links are in its output and need no second check.
+    linked: dict[tuple[int, int], int] = {}
+    used = [0]
+
     def link(table: pa.Table) -> pa.Table:
         column = table["words"].combine_chunks()
         flat, size = _flat(column)
         own, bags = table["own"].to_numpy(), _bags(flat, size)
         words = np.split(flat, np.cumsum(size)[:-1])
         groups, both = Groups(len(size)), own.any()
+        node = table["node"].combine_chunks()
+        keys = list(zip(node.field("doc_id").to_pylist(), node.field("line").to_pylist(), strict=True))
+        _, first, kind = np.unique([linked.get(k, -1 - i) for i, k in enumerate(keys)], return_index=True, return_inverse=True)
+        groups.link(np.arange(len(size)), first[kind])
         order = np.argsort(size, kind="stable")
         left, right = (order[own[order] == 0], order[own[order] == 1]) if both else (order, order)
         for i in range(0, len(left), TILE):
             mine = left[i : i + TILE]
             for j in range(0 if both else i, len(right), TILE):
                 other = right[j : j + TILE]
+                if (groups.of[mine] == groups.of[mine[0]]).all() and (groups.of[other] == groups.of[mine[0]]).all():
+                    continue
                 if size[other[0]] * least > size[mine[-1]] + 1 or size[mine[0]] * least > size[other[-1]] + 1:
                     continue
                 x, y = np.nonzero(_may_match(bags[mine][:, None], bags[other][None], size[mine][:, None], size[other][None], least))
@@ -198,6 +208,8 @@ def _link_crowd(least: float):
                     near = np.array([similar(words[a], words[b], least) for a, b in zip(x[:step].tolist(), y[:step].tolist(), strict=True)], bool)
                     groups.link(x[:step][near], y[:step][near])
                     x, y, step = x[step:], y[step:], 2 * step
+        linked.update(zip(keys, (groups.of + used[0]).tolist(), strict=True))
+        used[0] += len(size)
         moved = np.flatnonzero(groups.of != np.arange(len(size)))
         return pa.table({"a": table["node"].take(pa.array(moved)), "b": table["node"].take(pa.array(groups.of[moved]))})
 
