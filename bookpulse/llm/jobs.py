@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import bpe, licenses, lines, packing, pii, quality, simhash, topk, toxicity, warc
+from bookpulse.llm import alignment, bpe, licenses, lines, packing, pii, quality, simhash, topk, toxicity, warc
 from bookpulse.session import ensure_shipped
 from bookpulse.sources.tables import materialize, table_path
 
@@ -93,3 +93,13 @@ def byte_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def aligned_tokens_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How byte-level and sentence-piece tokens of every document line up, and how common the linked pairs of ids are."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = alignment.aligned_tokens(_read(spark, tables_dir, "documents"), tokenizer_definition("byte_bpe_50k.tiktoken", folder), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned_tokens"))
