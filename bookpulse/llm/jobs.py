@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import alignment, bpe, licenses, lines, packing, pii, quality, simhash, topk, toxicity, warc
+from bookpulse.llm import alignment, bpe, licenses, lines, minhash, packing, pii, quality, simhash, topk, toxicity, warc
 from bookpulse.session import ensure_shipped
 from bookpulse.sources.tables import materialize, table_path
 
@@ -103,3 +103,8 @@ def aligned_tokens_job(spark: SparkSession, tables_dir: str, folder: str | None
     aligned = alignment.aligned_tokens(_read(spark, tables_dir, "documents"), tokenizer_definition("byte_bpe_50k.tiktoken", folder), model)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return alignment.score_links(materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned_tokens"))
+
+
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of similar documents, of which the one with the smallest id is kept."""
+    return minhash.near_duplicates(_read(spark, tables_dir, "documents")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
