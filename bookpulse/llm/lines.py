@@ -20,37 +20,58 @@ from pyspark.sql import functions as F
 
 from bookpulse.llm.components import Groups, connected_components
 from bookpulse.llm.words import joined, ranges, split_words
-from bookpulse.sources.tables import materialize
+from bookpulse.sources.tables import Scratch, materialize
 
 NODE = "struct<doc_id: long, line: int>"
 TILE = 256
+CELLS = 1 << 18
+FAR = 1 << 29
 
 
-def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
-    """Whether the edit similarity of two word sequences, 1 - distance / longer length, is at least ``least``."""
-    longer = max(len(a), len(b))
-    room = int((1 - least) * longer + 1e-9)
-    short = min(len(a), len(b))
-    same = a[:short] == b[:short]
-    head = short if same.all() else int(same.argmin())
-    a, b = a[head:], b[head:]
-    short = min(len(a), len(b))
-    if short:
-        same = a[::-1][:short] == b[::-1][:short]
-        tail = short if same.all() else int(same.argmin())
-        a, b = a[: len(a) - tail], b[: len(b) - tail]
-    if abs(len(a) - len(b)) > room:
-        return False
-    if max(len(a), len(b)) <= room:
-        return True
-    steps = np.arange(len(b) + 1)
-    row = steps.copy()
-    for i, word in enumerate(a.tolist(), 1):
-        new = np.minimum(row + 1, np.concatenate([[i], row[:-1] + (b != word)]))
-        row = np.minimum.accumulate(new - steps) + steps
-        if row.min() > room:
-            return False
-    return int(row[-1]) <= room
+def similar(flat: np.ndarray, size: np.ndarray, x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
+    """Whether the edit similarity of lines ``x[i]`` and ``y[i]``, 1 - distance / longer length, is at least ``least``.
+
+    ``flat`` has the words of all lines, ``size`` their numbers. Many pairs are compared in one table of edit distances, of
+    which only the cells near enough to the diagonal are filled; pairs too far apart leave it early.
+    """
+    first, result = np.cumsum(size) - size, np.zeros(len(x), bool)
+    room = ((1 - least) * np.maximum(size[x], size[y]) + 1e-9).astype(np.int64)
+    order = np.argsort(size[x] + size[y], kind="stable")
+    order = order[np.abs(size[x] - size[y])[order] <= room[order]]
+    at = 0
+    while at < len(order):
+        width = 2 * int(room[order[at]]) + 1
+        mine = order[at : at + max(1, CELLS // width)]
+        at += len(mine)
+        result[mine] = _within(flat, first, size, x[mine], y[mine], room[mine])
+    return result
+
+
+def _within(flat: np.ndarray, first: np.ndarray, size: np.ndarray, x: np.ndarray, y: np.ndarray, room: np.ndarray) -> np.ndarray:
+    band, rows, found = int(room.max()), int(size[x].max()), np.zeros(len(x), bool)
+    def padded(line: np.ndarray, before: int, length: int, filler: int) -> np.ndarray:
+        table = np.full((len(line), length), filler, np.int64)
+        table[np.repeat(np.arange(len(line)), size[line]), ranges(np.full(len(line), before), size[line])] = flat[ranges(first[line], size[line])]
+        return table
+
+    one, two = padded(x, 0, rows, -1), padded(y, band, max(rows, int(size[y].max())) + 2 * band + 1, -2)
+    steps = np.arange(2 * band + 1, dtype=np.int32)
+    row = np.tile(np.where(steps < band, FAR, steps - band).astype(np.int32), (len(x), 1))
+    pair, last, goal = np.arange(len(x)), size[x], size[y] - size[x] + band
+    for i in range(rows + 1):
+        if i:
+            new = row + (one[:, i - 1, None] != two[:, i - 1 : i + 2 * band])
+            np.minimum(new[:, :-1], row[:, 1:] + 1, out=new[:, :-1])
+            row = np.minimum.accumulate(new - steps, axis=1) + steps
+        done = np.flatnonzero(last == i)
+        found[pair[done]] = row[done, goal[done]] <= room[pair[done]]
+        if i % 8 == 7:
+            alive = (last > i) & (row.min(axis=1) <= room[pair])
+            if 4 * alive.sum() < 3 * len(alive):
+                one, two, row, pair, last, goal = (t[alive] for t in (one, two, row, pair, last, goal))
+                if not len(pair):
+                    break
+    return found
 
 
 def line_table(docs: DataFrame, *, min_words: int = 3) -> DataFrame:
@@ -162,6 +183,18 @@ def rare_runs(distinct: DataFrame, *, least: float = 0.8) -> DataFrame:
     return distinct.select("id", "words").mapInArrow(pick, "run long, id long")
 
 
+def parities(flat: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """One bit for each of 64 classes of words: whether a line has an odd number of words of the class."""
+    ends = np.cumsum(size)
+    so_far = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.uint64(1) << (flat >> np.uint32(6)).astype(np.uint64) % np.uint64(64))])
+    return so_far[ends] ^ so_far[ends - size]
+
+
+def _room(size_a, size_b, least: float):
+    """In how many word counts or parities two similar lines can differ: an edit changes two, a change of length one."""
+    return 2 * ((1 - least) * np.maximum(size_a, size_b) + 1e-9).astype(np.int64) - np.abs(size_a - size_b)
+
+
 def _bags(flat: np.ndarray, size: np.ndarray) -> np.ndarray:
     """How many words of each line fall into each of 64 classes, up to 255."""
     cell = np.repeat(np.arange(len(size)) * 64, size) + flat % 64
@@ -169,10 +202,9 @@ def _bags(flat: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _may_match(bag_a: np.ndarray, bag_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float) -> np.ndarray:
-    """False where the word counts alone take more edits than allowed: an edit changes them by two, a change of length by one."""
+    """False where the word counts alone take more edits than allowed."""
     apart = (np.maximum(bag_a, bag_b) - np.minimum(bag_a, bag_b)).sum(axis=-1, dtype=np.int32)
-    room = ((1 - least) * np.maximum(size_a, size_b) + 1e-9).astype(np.int64)
-    return apart <= 2 * room - np.abs(size_a - size_b)
+    return apart <= _room(size_a, size_b, least)
 
 
 def _link_crowd(least: float):
@@ -183,8 +215,7 @@ def _link_crowd(least: float):
     def link(table: pa.Table) -> pa.Table:
         column = table["words"].combine_chunks()
         flat, size = _flat(column)
-        own, bags = table["own"].to_numpy(), _bags(flat, size)
-        words = np.split(flat, np.cumsum(size)[:-1])
+        own, bags, parity = table["own"].to_numpy(), _bags(flat, size), parities(flat, size)
         groups, both = Groups(len(size)), own.any()
         node = table["node"].combine_chunks()
         keys = list(zip(node.field("doc_id").to_pylist(), node.field("line").to_pylist(), strict=True))
@@ -200,12 +231,14 @@ def _link_crowd(least: float):
                     continue
                 if size[other[0]] * least > size[mine[-1]] + 1 or size[mine[0]] * least > size[other[-1]] + 1:
                     continue
-                x, y = np.nonzero(_may_match(bags[mine][:, None], bags[other][None], size[mine][:, None], size[other][None], least))
+                x, y = np.nonzero(np.bitwise_count(parity[mine][:, None] ^ parity[other]) <= _room(size[mine][:, None], size[other], least))
                 x, y, step = mine[x], other[y], 64
+                near = (groups.of[x] != groups.of[y]) & _may_match(bags[x], bags[y], size[x], size[y], least)
+                x, y = x[near], y[near]
                 while len(x):  # groups grow as pairs are confirmed, and pairs inside a group need no check
                     apart = groups.of[x] != groups.of[y]
                     x, y = x[apart], y[apart]
-                    near = np.array([similar(words[a], words[b], least) for a, b in zip(x[:step].tolist(), y[:step].tolist(), strict=True)], bool)
+                    near = similar(flat, size, x[:step], y[:step], least)
                     groups.link(x[:step][near], y[:step][near])
                     x, y, step = x[step:], y[step:], 2 * step
         linked.update(zip(keys, (groups.of + used[0]).tolist(), strict=True))
@@ -216,27 +249,30 @@ def _link_crowd(least: float):
     return link
 
 
-def line_links(distinct: DataFrame, *, least: float = 0.8, few: int = 64, crowd: int = 4096) -> DataFrame:
+def line_links(distinct: DataFrame, scratch: Scratch, *, least: float = 0.8, few: int = 64, crowd: int = 4096) -> DataFrame:
     """Links that connect all different lines whose edit similarity is at least ``least``.
 
     ``distinct`` has one row per different line: ``id``, a hash of it, ``node``, the ``(doc_id, line)`` of its first
-    occurrence, and ``words``. Where up to ``few`` lines meet they are checked as pairs, each once. Where more meet, a task checks the
+    occurrence, ``words``, and their ``parity`` and number, ``size``. Intermediate tables go to ``scratch``. Where up to ``few`` lines meet they are checked as pairs, each once. Where more meet, a task checks the
     crowd and returns only links that connect it; crowds beyond ``crowd`` lines are cut into parts, and every two parts meet.
     """
-    met = materialize(rare_runs(distinct, least=least).withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1"), "line_runs")
+    met = scratch.write(rare_runs(distinct, least=least).withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1"), "line_runs")
     # Near copies share many runs; the same lines need to meet only once.
-    once = materialize(met.groupBy("run", "n").agg(F.bit_xor("id").alias("all"), F.min("id").alias("low"), F.max("id").alias("high"))
+    once = scratch.write(met.groupBy("run", "n").agg(F.bit_xor("id").alias("all"), F.min("id").alias("low"), F.max("id").alias("high"))
                        .groupBy("n", "all", "low", "high").agg(F.min("run").alias("run")).select("run", "n"), "line_meetings")
-    small = met.drop("n").join(once.where(F.col("n") <= few).select("run"), "run")
-    pairs = (small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "run").where("a < b").select("a", "b").distinct())
+    small = met.drop("n").join(once.where(F.col("n") <= few).select("run"), "run").join(distinct.select("id", "parity", "size"), "id")
+    one, two = (small.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "parity", "size")]) for side in ("a", "b"))
+    room = 2 * F.floor((1 - least) * F.greatest("size_a", "size_b") + 1e-9) - F.abs(F.col("size_a") - F.col("size_b"))
+    pairs = scratch.write(
+        one.join(two, "run").where(F.col("id_a") < F.col("id_b")).where(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= room)
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "line_pairs")
 
     def check(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for a, b in columns:
             (flat_a, size_a), (flat_b, size_b) = _flat(a), _flat(b)
             near = _may_match(_bags(flat_a, size_a), _bags(flat_b, size_b), size_a, size_b, least)
-            end_a, end_b = np.cumsum(size_a), np.cumsum(size_b)
-            for i in np.flatnonzero(near).tolist():
-                near[i] = similar(flat_a[end_a[i] - size_a[i] : end_a[i]], flat_b[end_b[i] - size_b[i] : end_b[i]], least)
+            left = np.flatnonzero(near)
+            near[left] = similar(np.concatenate([flat_a, flat_b]), np.concatenate([size_a, size_b]), left, left + len(size_a), least)
             yield pa.array(near)
 
     for name in ("a", "b"):
@@ -252,6 +288,16 @@ def line_links(distinct: DataFrame, *, least: float = 0.8, few: int = 64, crowd:
     return pairs.unionByName(crowded)
 
 
+def summed_up(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ``parity`` and the number, ``size``, of their ``words``."""
+
+    def parity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words in columns:
+            yield pa.array(parities(*_flat(words)).view(np.int64))
+
+    return lines.withColumn("parity", F.arrow_udf(parity, "long")("words")).withColumn("size", (F.octet_length("words") / 4).cast("int"))
+
+
 def remove_repeated_lines(docs: DataFrame, *, min_words: int = 3, least: float = 0.8) -> DataFrame:
     """``docs`` with every line removed that repeats an earlier one, and ``n_removed``, the number of lines removed.
 
@@ -261,9 +307,11 @@ def remove_repeated_lines(docs: DataFrame, *, min_words: int = 3, least: float =
     """
     lines = materialize(line_table(docs, min_words=min_words), "lines")
     place = F.struct("doc_id", "line")
-    distinct = materialize(lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line", "words")).alias("first"), F.max(place).alias("last")).select(
-        "digest", F.xxhash64("digest").alias("id"), F.struct("first.doc_id", "first.line").alias("node"), "last", "first.words"), "distinct_lines")
-    groups = connected_components(line_links(distinct, least=least))
+    distinct = materialize(summed_up(lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line", "words")).alias("first"), F.max(place).alias("last")).select(
+        "digest", F.xxhash64("digest").alias("id"), F.struct("first.doc_id", "first.line").alias("node"), "last", "first.words")), "distinct_lines")
+    with Scratch(docs.sparkSession) as scratch:
+        links = materialize(line_links(distinct, scratch, least=least), "line_links")
+    groups = connected_components(links)
     kept = distinct.join(groups, "node", "left").where("component is not null or node <> last").select(
         "digest", F.coalesce("component", "node").alias("kept"))
     dropped = (lines.select("doc_id", "line", "digest").join(kept, "digest").where(F.col("kept") != place)

@@ -3,7 +3,8 @@
 A signature holds the last bits of the smallest hash value under each of many hash functions. It is split into chunks. If
 two signatures differ in no more places than the radius, the pigeonhole principle leaves a chunk in which they differ in
 at most one place. So each chunk is entered once for every place left out, and all pairs within the radius meet. The
-radius is set so wide that similar texts exceed it about once in a million pairs. Pairs are confirmed on their full sets.
+radius is set so wide that similar texts exceed it about once in a million pairs. What meets by chance is sorted out by
+parity sketches, which never reject a similar pair, before pairs are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ CHUNKS, CHUNK = 13, 5
 #: With one difference allowed in each chunk, all pairs with at most this many differences meet.
 RADIUS = 2 * CHUNKS - 1
 TILE = 256
+SKETCH_BITS = 1024
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(20).integers(1 << 62, 1 << 63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -65,8 +67,36 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat(flat * f >> np.uint64(32), first).astype(np.uint16) for f in FACTORS], axis=1)
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each value of the hashes' last bits, whether an odd number of them has it: at least one bit for every hash."""
+    width = 1 << max(SKETCH_BITS.bit_length() - 1, (len(hashes) - 1).bit_length())
+    return np.packbits(np.bincount((hashes % np.uint64(width)).astype(np.int64), minlength=width).astype(np.uint8) & 1)
+
+
+def _short_sketches(sketches: list[bytes]) -> np.ndarray:
+    """The sketches as if all had been made with ``SKETCH_BITS`` bits."""
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, SKETCH_BITS // 64), axis=0) for x in sketches]
+                    or [np.zeros(SKETCH_BITS // 64, np.uint64)])[: len(sketches)]
+
+
+def possible_pairs(a: list[bytes], b: list[bytes], short_a: np.ndarray, short_b: np.ndarray, x: np.ndarray, y: np.ndarray,
+                   total: np.ndarray, percent: int) -> np.ndarray:
+    """False where sketches ``a[x[i]]`` and ``b[y[i]]`` rule out that the sets, of ``total[i]`` shingles together, are similar.
+
+    Every bit in which they differ is a shingle that only one of the sets has.
+    """
+    room = (100 - percent) * total // (100 + percent)
+    near = np.bitwise_count(short_a[x] ^ short_b[y]).sum(axis=1, dtype=np.int64) <= room
+    for i in np.flatnonzero(near & (total > SKETCH_BITS)).tolist():
+        one, two = np.frombuffer(a[x[i]], np.uint64), np.frombuffer(b[y[i]], np.uint64)
+        width = min(len(one), len(two))
+        one, two = (np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in (one, two))
+        near[i] = np.bitwise_count(one ^ two).sum(dtype=np.int64) <= room[i]
+    return near
+
+
 def signed_sets(docs: DataFrame, shingle: int = 5) -> DataFrame:
-    """``doc_id``, the number of distinct shingles, a digest of the set, and its signature; the last two are null without words."""
+    """``doc_id``, the number of distinct shingles, and a digest, the signature and the parity sketch of the set, which are null without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -77,9 +107,10 @@ def signed_sets(docs: DataFrame, shingle: int = 5) -> DataFrame:
                     batch.column(0), pa.array(np.fromiter(map(len, sets), np.int64, len(sets))),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary()),
-                ], ["doc_id", "n_shingles", "digest", "signature"])
+                    pa.array([parity_sketch(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                ], ["doc_id", "n_shingles", "digest", "signature", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary, signature binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary, signature binary, sketch binary")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -111,11 +142,13 @@ def _sizes_allow(a, b, percent: int):
 
 def _across_groups(percent: int):
     def pairs(table: pa.Table) -> pa.Table:
-        """Pairs within the radius whose members lie in different groups; the members of the largest group are never compared with each other."""
+        """Pairs that may be similar and lie in different groups; the members of the largest group are never compared with each other."""
         group, own = table["component"].to_numpy(), table["own"].to_numpy()
         _, kind, count = np.unique(group, return_inverse=True, return_counts=True)
         order = np.lexsort((kind, count[kind]))
-        values, size = _matrix(table["signature"].combine_chunks())[order], table["n_shingles"].to_numpy()[order]
+        size, sketch = table["n_shingles"].to_numpy()[order], table["sketch"].to_pylist()
+        sketch = [sketch[i] for i in order]
+        short = _short_sketches(sketch)
         doc, kind, own = table["doc_id"].to_numpy()[order], kind[order], own[order]
         halves, found = own.any(), [np.zeros((0, 2), np.int64)]
         last = int(np.searchsorted(-(kind == kind[-1]).astype(int)[::-1], 0)) if len(kind) else 0
@@ -125,8 +158,9 @@ def _across_groups(percent: int):
                 other = slice(j, j + TILE)
                 x, y = np.nonzero((kind[mine, None] != kind[None, other]) & _sizes_allow(size[mine, None], size[None, other], percent)
                                   & ((own[mine, None] != own[None, other]) | (not halves)))
-                near = (values[mine][x] != values[other][y]).sum(axis=1) <= RADIUS
-                found.append(np.stack([doc[mine][x[near]], doc[other][y[near]]], axis=1))
+                x, y = x + mine.start, y + other.start
+                near = possible_pairs(sketch, sketch, short, short, x, y, size[x] + size[y], percent)
+                found.append(np.stack([doc[x[near]], doc[y[near]]], axis=1))
         both = np.concatenate(found)
         return pa.table({"a": both.max(axis=1), "b": both.min(axis=1)})
 
@@ -170,16 +204,19 @@ def similar_links(distinct: DataFrame, docs: DataFrame, *, shingle: int = 5, per
         keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bit_xor(F.xxhash64("doc_id")).alias("all"))
         .where("low < high").groupBy("n", "low", "high", "all").agg(F.min("key").alias("key")), "meetings")
     met = materialize(keys.join(meetings.select("key", "low", "n"), "key"), "met")
-    signed = distinct.select("doc_id", "n_shingles", "signature")
+    signed = distinct.select("doc_id", "n_shingles", "sketch")
 
-    def near(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for x, y in columns:
-            yield pa.array((_matrix(x) != _matrix(y)).sum(axis=1) <= RADIUS)
+    def near(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for x, y, total in columns:
+            x, y = x.to_pylist(), y.to_pylist()
+            row = np.arange(len(x))
+            yield pa.array(possible_pairs(x, y, _short_sketches(x), _short_sketches(y), row, row, total.to_numpy(), percent))
 
     one = met.where("doc_id <> low").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct()
     for side in ("a", "b"):
-        one = one.join(signed.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"signature_{side}")), side)
-    one = one.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).where(F.arrow_udf(near, "boolean")("signature_a", "signature_b"))
+        one = one.join(signed.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    one = one.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).where(
+        F.arrow_udf(near, "boolean")("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b")))
     first = materialize(confirmed(materialize(one.select("a", "b").distinct(), "first_pairs"), docs, shingle=shingle, percent=percent), "first_links")
     groups = connected_components(first)
     apart = (met.where("n > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -188,7 +225,7 @@ def similar_links(distinct: DataFrame, docs: DataFrame, *, shingle: int = 5, per
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     members = (apart.join(mixed.select("key", F.ceil(F.col("members") / crowd).cast("int").alias("parts")), "key").join(signed, "doc_id")
                .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("key", "doc_id", "component", "n_shingles", "signature", (F.col("part") > F.col("other")).cast("int").alias("own"),
+               .select("key", "doc_id", "component", "n_shingles", "sketch", (F.col("part") > F.col("other")).cast("int").alias("own"),
                        F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
     rest = members.groupBy("key", "one", "two").applyInArrow(_across_groups(percent), "a long, b long").distinct()
     second = confirmed(materialize(rest.join(one.select("a", "b"), ["a", "b"], "left_anti"), "second_pairs"), docs, shingle=shingle, percent=percent)
@@ -206,7 +243,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 85) ->
     """
     signed = materialize(signed_sets(docs, shingle), "signed_sets")
     distinct = materialize(signed.where("doc_id is not null and digest is not null").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"), F.max("doc_id").alias("last")).select("digest", "first.*", "last"), "distinct_sets")
+        F.min(F.struct("doc_id", "n_shingles", "signature", "sketch")).alias("first"), F.max("doc_id").alias("last")).select("digest", "first.*", "last"), "distinct_sets")
     own = signed.where("doc_id is not null and digest is not null").groupBy("doc_id").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).where("x <> y")
     same = (signed.join(own.select("doc_id"), "doc_id").join(distinct.select("digest", F.col("doc_id").alias("b")), "digest")
             .select(F.col("doc_id").alias("a"), "b"))

@@ -82,3 +82,22 @@ def test_similar_texts_stay_within_the_radius():
         cut = (size - shared) // 2
         apart = minhash.signatures([p[: size - cut] for p in pairs]) != minhash.signatures([p[size - shared - cut :] for p in pairs])
         assert apart.sum(axis=1).max() <= minhash.RADIUS
+
+
+def test_sketches_reject_no_similar_pair_and_most_others():
+    rng = np.random.default_rng(9)
+    kept = []
+    for size in (1, 7, 100, 900, 5000):
+        for percent in (85, 70):
+            shared = -(-percent * size // 100)
+            cut = (size - shared) // 2
+            pairs = [rng.integers(0, 1 << 64, size, dtype=np.uint64) for _ in range(50)]
+            a, b = [p[: size - cut] for p in pairs], [p[size - shared - cut :] for p in pairs]
+            x, y = ([minhash.parity_sketch(s).tobytes() for s in side] for side in (a, b))
+            total = np.array([len(p) + len(q) for p, q in zip(a, b, strict=True)])
+            near = minhash.possible_pairs(x, y, minhash._short_sketches(x), minhash._short_sketches(y), np.arange(50), np.arange(50), total, 85)
+            if percent == 85:
+                assert near.all()
+            elif size >= 100:
+                kept.append(near.mean())
+    assert max(kept) < 0.05

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bookpulse.llm import bpe, jobs, licenses, lines, packing, pii, quality, simhash, toxicity
+from bookpulse.sources.tables import Scratch
 
 SCHEMA = "doc_id long, text string, words int, component string, n_removed int"
 LINE = "one common line of words that many documents share in this small test"
@@ -101,6 +102,10 @@ def test_repeated_lines_keep_the_first_occurrence(docs, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def alike(a, b, least):
+    return lines.similar(np.concatenate([a, b]), np.array([len(a), len(b)]), np.array([0]), np.array([1]), least)[0]
+
+
 @pytest.mark.parametrize("few", [2, 12])
 def test_similar_lines_match_all_pairs(spark, few):
     rng = np.random.default_rng(11)
@@ -115,7 +120,7 @@ def test_similar_lines_match_all_pairs(spark, few):
             texts.append(" ".join(changed))
     order = rng.permutation(len(texts))
     docs = spark.createDataFrame([(i, texts[k]) for i, k in enumerate(order.tolist())], "doc_id long, text string")
-    table = lines.line_table(docs).select("digest", F.struct("doc_id", "line").alias("node"), "words", F.col("doc_id").alias("id"))
+    table = lines.summed_up(lines.line_table(docs).select("digest", F.struct("doc_id", "line").alias("node"), "words", F.col("doc_id").alias("id")))
     rows = sorted(table.collect(), key=lambda r: r["id"])
     place = {r["id"]: i for i, r in enumerate(rows)}
     words = [np.frombuffer(r["words"], np.uint32) for r in rows]
@@ -127,12 +132,14 @@ def test_similar_lines_match_all_pairs(spark, few):
                 of[a] = of[b] = min(of[a], of[b])
         return of
 
-    near = [(i, j) for i in range(len(rows)) for j in range(i) if lines.similar(words[i], words[j], 0.8)]
+    near = [(i, j) for i in range(len(rows)) for j in range(i) if alike(words[i], words[j], 0.8)]
     runs = {i: set() for i in range(len(rows))}
     for r in lines.rare_runs(table).collect():
         runs[place[r["id"]]].add(r["run"])
     assert all(runs[i] & runs[j] for i, j in near if rows[i]["digest"] != rows[j]["digest"])
-    links = [(place[r["a"]["doc_id"]], place[r["b"]["doc_id"]]) for r in lines.line_links(table, few=few, crowd=8).collect()]
+    with Scratch(spark) as scratch:
+        found = lines.line_links(table, scratch, few=few, crowd=8).collect()
+    links = [(place[r["a"]["doc_id"]], place[r["b"]["doc_id"]]) for r in found]
     same = [(i, j) for i, j in near if rows[i]["digest"] == rows[j]["digest"]]
     assert groups(links + same) == groups(near)
     got = {r["doc_id"]: r["n_removed"] for r in lines.remove_repeated_lines(docs).collect()}
@@ -141,6 +148,7 @@ def test_similar_lines_match_all_pairs(spark, few):
 
 def test_edit_similarity_matches_the_full_table():
     rng = np.random.default_rng(5)
+    pairs, wanted = [], []
     for _ in range(300):
         a, b = (rng.integers(0, 3, rng.integers(1, 12)).astype(np.uint32) for _ in range(2))
         table = np.zeros((len(a) + 1, len(b) + 1), int)
@@ -149,7 +157,12 @@ def test_edit_similarity_matches_the_full_table():
             for j in range(len(b)):
                 table[i + 1, j + 1] = min(table[i, j + 1] + 1, table[i + 1, j] + 1, table[i, j] + (a[i] != b[j]))
         want = table[-1, -1] <= int(0.4 * max(len(a), len(b)) + 1e-9)
-        assert lines.similar(a, b, 0.6) == want
+        assert alike(a, b, 0.6) == want
+        pairs += [a, b]
+        wanted.append(want)
+    first = np.arange(0, len(pairs), 2)
+    together = lines.similar(np.concatenate(pairs), np.array([len(p) for p in pairs]), first, first + 1, 0.6)
+    assert together.tolist() == wanted
 
 
 def test_personal_data(docs, empty):
