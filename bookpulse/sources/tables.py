@@ -129,3 +129,28 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     The written table survives executor loss and cuts the lineage.
     """
     return write_new(df, new_location(df.sparkSession, name))
+
+
+class Scratch:
+    """Intermediate tables that are deleted when the block ends.
+
+    ``with Scratch(spark) as scratch`` gives ``scratch.write(df, name)``, which works like ``materialize``. Whatever is
+    read from such a table must be written elsewhere inside the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.locations: list[str] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        self.locations.append(new_location(self.spark, name))
+        return write_new(df, self.locations[-1])
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        for location in self.locations:
+            path = hadoop.Path(location)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
