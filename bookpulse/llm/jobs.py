@@ -53,7 +53,7 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as a record of deduplicated WARC archives."""
-    number = lambda c: F.regexp_extract(c, r"-?\d+$", 0).cast("long")
+    number = lambda c: F.regexp_extract(c, r"-?\d+$", 0).try_cast("long")
     return warc.archive_pages(_read(spark, tables_dir, "pages")).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))

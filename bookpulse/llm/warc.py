@@ -23,10 +23,13 @@ END = "\r\n\r\n"
 
 
 def captures(pages: DataFrame, *, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """Response records for ``page_id, url, html`` rows, with the html in UTF-8 as payload; null html is empty."""
+    """Response records for ``page_id, url, html`` rows, with the html in UTF-8 as payload; null html is empty.
+
+    Every row gets a record id of its own, which ends in the page id.
+    """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     return pages.select(
-        F.concat(F.lit("urn:page:"), F.col("page_id").cast("string")).alias("record_id"), F.lit("response").alias("record_type"),
+        F.concat(F.lit("urn:record:"), F.monotonically_increasing_id(), F.lit(":page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"), F.lit("response").alias("record_type"),
         F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("target_uri"), F.lit(date).alias("date"),
         F.sha2(payload, 256).alias("payload_digest"), F.octet_length(payload).cast("long").alias("payload_bytes"),
         F.lit(None).cast("string").alias("refers_to"), payload.alias("payload"))
@@ -71,6 +74,14 @@ def parse_archive(data: bytes) -> Iterator[dict]:
                "payload_bytes": len(payload), "refers_to": head["warc-refers-to"].strip("<>") if "warc-refers-to" in head else None, "payload": payload}
 
 
+def unzipped(data: memoryview) -> Iterator[bytes]:
+    """The gzip members of a file one by one; archives commonly have one for each record."""
+    while len(data):
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(data)
+        data = memoryview(member.unused_data)
+
+
 def read_archives(spark: SparkSession, location: str, *, payloads: bool = True) -> DataFrame:
     """All records of the gzip-compressed WARC files in a folder; without ``payloads`` only their headers leave the reader.
 
@@ -83,8 +94,7 @@ def read_archives(spark: SparkSession, location: str, *, payloads: bool = True)
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                unzip = zlib.decompressobj(wbits=31)
-                for row in parse_archive(unzip.decompress(content.as_buffer())):
+                for row in (row for member in unzipped(memoryview(content.as_buffer())) for row in parse_archive(member)):
                     rows.append(row if payloads else {k: row[k] for k in HEADER_COLUMNS})
                     if len(rows) == 500:
                         yield pa.RecordBatch.from_pylist(rows, fields)

@@ -176,6 +176,11 @@ def test_personal_data(docs, empty):
     assert pii.personal_data(empty, field).count() == 0
 
 
+def test_long_runs_of_digits():
+    for text, found in (("0" * 5000 + "1.2.3.4", 1), ("9" * 5000 + ".2.3.4", 0), ("0.00.000.0", 1), ("1.2.3.256", 0)):
+        assert [s[0] for s in pii.pattern_spans(text)].count("ip") == found
+
+
 def test_numbers_beside_a_pattern_match_are_kept():
     field = pii.train_field()
     cases = {  # invented numbers, of which the patterns match only one each
