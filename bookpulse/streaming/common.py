@@ -16,12 +16,14 @@ from bookpulse.sources.tables import SCHEMAS
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """A table's Parquet files under ``folder`` as a stream, ``max_files_per_trigger`` per batch.
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's Parquet files under ``folder`` as a stream, all waiting ones or ``max_files_per_trigger`` in a batch.
 
     ``pattern`` selects files by name (for a folder that holds several tables).
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)

@@ -8,12 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.operators.catalog import book_catalog, resolve_book_ids
+from bookpulse.operators.catalog import book_catalog
 from bookpulse.operators.prompts import generate_batch, outline_generator, tag_baskets
 from bookpulse.operators.text import annotate_reviews
 from bookpulse.operators.uploads import all_required_present, ordered_book_ids
 from bookpulse.sources import landing
-from bookpulse.sources.tables import COMMENT_COLUMNS, SCHEMAS, materialize
+from bookpulse.sources.tables import COMMENT_COLUMNS, SCHEMAS, append_table, materialize
 from bookpulse.streaming.common import append_writer, run_until_caught_up
 
 
@@ -94,28 +94,51 @@ def _reject_reason(p) -> str:
     return "; ".join(reasons) or "file rejected"
 
 
-def _resolve_and_store(spark: SparkSession, f: DataFrame, records: DataFrame, annotated: DataFrame,
-                       books: DataFrame, out: str) -> DataFrame:
-    """Resolve one file's book ids, store its catalogue and comment rows; return its manifest row."""
-    file_id = f.select("file_id").first().file_id
+def resolve_in_order(records: DataFrame, known: DataFrame) -> DataFrame:
+    """``file_id, book_id, resolved_book_id`` as if the files had been ingested one after another by ``seq``.
+
+    An id clashes if it is known by then under another title; it then gets a ``9``. Only ids ending in ``9`` can
+    receive renamed books, so ids are resolved by their number of closing nines, all files together: the first record
+    that brings an unknown id gives it its title.
+    """
+    nines = F.length("book_id") - F.length(F.rtrim("book_id", F.lit("9")))
+    own = materialize(records.where(F.col("book_id").isNotNull()).groupBy("file_id", "book_id").agg(
+        F.min_by("book_title", "seq").alias("title"), F.min("seq").alias("seq")).withColumn("nines", nines), "incoming_books")
+    stored = known.where(F.col("book_id").isNotNull()).groupBy("book_id").agg(F.struct(F.min_by("book_title", "seq").alias("title")).alias("stored"))
+    levels = own.agg(F.max("nines")).first()[0]
+    resolved, renamed = own.where("false").select("file_id", "book_id", "book_id"), own.where("false").select("file_id", "book_id", "title", "seq")
+    for level in range(0 if levels is None else levels + 1):
+        mine = own.where(F.col("nines") == level)
+        first = mine.select("file_id", "book_id", "title", "seq").unionByName(renamed).groupBy("book_id").agg(
+            F.min_by(F.struct("title", "file_id"), "seq").alias("first"))
+        found = materialize(mine.join(first, "book_id").join(stored, "book_id", "left").withColumn(
+            "clash", ~F.col("title").eqNullSafe(F.when(F.col("stored").isNotNull(), F.col("stored.title")).otherwise(F.col("first.title")))
+            & (F.col("stored").isNotNull() | (F.col("first.file_id") != F.col("file_id")))).select(
+            "file_id", "book_id", "title", "seq", F.when(F.col("clash"), F.concat("book_id", F.lit("9"))).otherwise(F.col("book_id")).alias("new_id")),
+            "resolved_books")
+        resolved = resolved.union(found.select("file_id", "book_id", "new_id"))
+        renamed = found.where("new_id <> book_id").select("file_id", F.col("new_id").alias("book_id"), "title", "seq")
+    return resolved.toDF("file_id", "book_id", "resolved_book_id")
+
+
+def _store_files(files: DataFrame, records: DataFrame, annotated: DataFrame, books: DataFrame, out: str) -> DataFrame:
+    """Store the catalogue and comment rows of all files, each in its own partition; return their manifest rows."""
     known = books.select("book_id", "book_title", "seq")
-    added = _read_if_present(spark, f"{out}/books_info", SCHEMAS["books_info"])
-    if added is not None:
-        known = known.unionByName(
-            added.where(F.col("file_id") != file_id).select("book_id", "book_title", "seq"))
-    resolved = resolve_book_ids(records, known).select("seq", "resolved_book_id")
-    renamed = records.join(resolved, "seq", "left").withColumn(
-        "book_id", F.coalesce("resolved_book_id", "book_id")).drop("resolved_book_id")
-    new_books = book_catalog(renamed.where(F.col("book_id").isNotNull())).join(
-        known.select("book_id").distinct(), "book_id", "left_anti")
+    added = _read_if_present(files.sparkSession, f"{out}/books_info", SCHEMAS["books_info"])
+    if added is not None:  # rows of a batch that was cut short do not count
+        known = known.unionByName(added.join(files.select("file_id"), "file_id", "left_anti").select("book_id", "book_title", "seq"))
+    known = materialize(known, "known_books")
+    resolved = materialize(resolve_in_order(records, known), "resolved_ids")
+    renamed = records.join(resolved, ["file_id", "book_id"], "left").withColumn("book_id", F.col("resolved_book_id")).drop("resolved_book_id")
+    new_books = book_catalog(renamed.where(F.col("book_id").isNotNull())).join(known.select("book_id").distinct(), "book_id", "left_anti")
     comments = renamed.where(all_required_present()).select(
         "book_id", "comment_id", "content", "file_id", "seq").join(annotated, "seq").select(*COMMENT_COLUMNS)
-    new_books.drop("file_id").write.mode("overwrite").parquet(f"{out}/books_info/file_id={file_id}")
-    comments.drop("file_id").write.mode("overwrite").parquet(f"{out}/comments_tags/file_id={file_id}")
+    append_table(new_books, f"{out}/books_info", ["file_id"])
+    append_table(comments, f"{out}/comments_tags", ["file_id"])
     ids = ordered_book_ids(renamed.select("file_id", "seq", F.col("book_id").alias("resolved_book_id")))
     counts = records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("total_records"), F.count_if(all_required_present()).alias("processed_records"))
-    return f.select("file_id", "filename").join(counts, "file_id", "left").join(ids, "file_id", "left").select(
+    return files.select("file_id", "filename").join(counts, "file_id", "left").join(ids, "file_id", "left").select(
         "file_id", "filename", F.lit("completed").alias("status"),
         F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
         F.coalesce("processed_records", F.lit(0)).cast("bigint").alias("processed_records"),
@@ -123,77 +146,66 @@ def _resolve_and_store(spark: SparkSession, f: DataFrame, records: DataFrame, an
         F.lit(None).cast("string").alias("error_message"))
 
 
-def _parse_and_annotate(files: DataFrame, ordinals: DataFrame, stopwords: DataFrame, idf: DataFrame,
-                        model: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records and their annotations for a set of files, each written once."""
-    records = materialize(landing.parse_landing_files(files, ordinals=ordinals), "landing_records")
-    annotated = materialize(annotate_reviews(records, stopwords, idf=idf, model=model).select(
-        "seq", "summary", "keywords", "labels", "sentiment"), "landing_annotations")
-    return records, annotated
+def _caused_by_content(exc: Exception) -> bool:
+    """Whether a file's bytes cannot be read as CSV text; any other fault says nothing about the file."""
+    return any(name in str(exc) for name in ("_csv.Error", "UnicodeDecodeError"))
 
 
-def _caused_by_content(exc: Exception) -> bool:
-    """Whether Python code failed on a file's bytes; a lost executor or a full disk says nothing about the file."""
-    return "api.python.PythonException" in str(exc)
+def _unreadable(files: DataFrame, file_ids: list[str]) -> dict[str, str]:
+    """The files that fail when parsed alone, with the error of each."""
+    errors = {}
+    for file_id in file_ids:
+        try:
+            landing.parse_landing_files(files.where(F.col("file_id") == file_id)).write.format("noop").mode("overwrite").save()
+        except Exception as exc:
+            if not _caused_by_content(exc):
+                raise
+            errors[file_id] = f"{type(exc).__name__}: {exc}"
+    return errors
 
 
 def ingest_landing_stream(files: DataFrame, books: DataFrame, stopwords: DataFrame, idf: DataFrame,
                           model: DataFrame, out: str, checkpoint: str) -> None:
     """Ingest arriving files oldest first: data rows, then one manifest row per file.
 
-    Parsing and annotation depend only on each file's bytes and the frozen
-    statistics, so all admitted files of a micro-batch are parsed and annotated
-    in one pass. Book-id resolution depends on the books added by earlier files,
-    so it runs file by file in (upload_time, file_id) order. A file's catalogue
-    and comment rows go to its own ``file_id`` partition and its manifest row
-    last, so a replay skips files with a manifest row and rewrites a half-written
-    file. A file whose content cannot be parsed gets a 'failed' manifest row and never
-    stops the next; any other fault ends the batch, which the next start replays.
+    All files of a micro-batch are parsed, annotated and given their book ids together, with the result of taking them
+    one by one in (upload_time, file_id) order; the number of jobs does not grow with the files. Across batches files
+    count in order of arrival, so the stream should take in all waiting files at once. Each file's catalogue and comment
+    rows go to its own ``file_id`` partition and the manifest rows last, so a replay skips files with a manifest row and
+    replaces the rows of the others. A file whose content cannot be parsed gets a 'failed' manifest row and never
+    stops the next; only then are files parsed one at a time, to find it. Any other fault ends the batch, which the next
+    start replays.
     """
     spark = files.sparkSession
 
-    def failed(file_id: str, filename: str, message: str) -> DataFrame:
-        return spark.createDataFrame([(file_id, filename, "failed", 0, 0, [], message)], MANIFEST_SCHEMA)
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         manifest = _read_if_present(spark, f"{out}/manifest", MANIFEST_SCHEMA)
         done = 0 if manifest is None else manifest.count()
         todo = batch if manifest is None else batch.join(manifest.select("file_id"), "file_id", "left_anti")
-        metas = todo.select("file_id", "upload_time").orderBy("upload_time", "file_id").collect()
-        if not metas:
+        profiles = landing.profile_landing_files(todo).collect()
+        if not profiles:
             return
-        profiles = {p.file_id: p for p in landing.profile_landing_files(todo).collect()}
-        ordinals = spark.createDataFrame(
-            [(m.file_id, done + i) for i, m in enumerate(metas)], "file_id string, ordinal long")
-        admitted = [m.file_id for m in metas if profiles[m.file_id].admitted]
-        shared = None
-        if admitted:
-            try:
-                shared = _parse_and_annotate(todo.where(F.col("file_id").isin(admitted)), ordinals,
-                                             stopwords, idf, model)
-            except Exception as exc:  # parse one file at a time, so that one bad file fails alone
-                if not _caused_by_content(exc):
-                    raise
-        for i, meta in enumerate(metas):
-            prof = profiles[meta.file_id]
-            f = todo.where(F.col("file_id") == meta.file_id)
-            if not prof.admitted:
-                row = failed(meta.file_id, prof.filename, _reject_reason(prof))
-            else:
-                try:
-                    if shared is not None:
-                        records = shared[0].where(F.col("file_id") == meta.file_id)
-                        annotated = shared[1].join(records.select("seq"), "seq", "left_semi")
-                    else:
-                        one = ordinals.where(F.col("file_id") == meta.file_id)
-                        records, annotated = _parse_and_annotate(f, one, stopwords, idf, model)
-                except Exception as exc:
-                    if not _caused_by_content(exc):
-                        raise
-                    row = failed(meta.file_id, prof.filename, f"{type(exc).__name__}: {exc}")
-                else:
-                    row = _resolve_and_store(spark, f, records, annotated, books, out)
-            row.drop("file_id").write.mode("overwrite").parquet(f"{out}/manifest/file_id={meta.file_id}")
+        ordinals = materialize(landing.file_ordinals(todo).select("file_id", (F.col("ordinal") + done).alias("ordinal")), "landing_order")
+        failed = {p.file_id: _reject_reason(p) for p in profiles if not p.admitted}
+
+        def parse() -> DataFrame:
+            return materialize(landing.parse_landing_files(
+                todo.where(~F.col("file_id").isin(list(failed))) if failed else todo, ordinals=ordinals), "landing_records")
+
+        try:
+            records = parse()
+        except Exception as exc:
+            if not _caused_by_content(exc):
+                raise
+            failed |= _unreadable(todo, [p.file_id for p in profiles if p.admitted])
+            records = parse()
+        annotated = materialize(annotate_reviews(records, stopwords, idf=idf, model=model).select(
+            "seq", "summary", "keywords", "labels", "sentiment"), "landing_annotations")
+        sound = spark.createDataFrame([(p.file_id, p.filename) for p in profiles if p.file_id not in failed], "file_id string, filename string")
+        rows = _store_files(sound, records, annotated, books, out)
+        rejected = spark.createDataFrame(
+            [(p.file_id, p.filename, "failed", 0, 0, [], failed[p.file_id]) for p in profiles if p.file_id in failed], MANIFEST_SCHEMA)
+        append_table(rows.unionByName(rejected), f"{out}/manifest", ["file_id"])
 
     run_until_caught_up(files, checkpoint, on_batch, output_mode="append")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import datetime
 
 import pyarrow as pa
@@ -33,7 +34,9 @@ def write_landing(folder, rows):
             "upload_time": pa.array([ts], pa.timestamp("us", tz="UTC")),
             "content": [body.encode("utf-8")],
         })
-        pq.write_table(table, os.path.join(folder, f"{ts:%H}-{fid}.parquet"))
+        path = os.path.join(folder, f"{ts:%H}-{fid}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (2e9 - ts.timestamp(),) * 2)  # later uploads look older on storage
 
 
 def test_ingest_stream(spark, sf_dir, tmp_path):
@@ -69,6 +72,28 @@ def test_ingest_stream(spark, sf_dir, tmp_path):
     assert seqs["c1"] == 0 * 2 ** 32 + 1 and seqs["c4"] == 2 * 2 ** 32 + 1
 
 
+def test_books_get_the_ids_they_would_file_by_file(spark):
+    """Random short files against a plain loop over them."""
+    rng = random.Random(3)
+    for _ in range(3):
+        known = {i: rng.choice("xyz") for i in rng.sample(["1", "19", "2", "299"], 2)}
+        rows = [(f"f{n}", n * 100 + k, rng.choice(["1", "19", "199", "2", "29", "9", "99", None]), rng.choice(["x", "y", None]))
+                for n in range(8) for k in range(rng.randint(1, 4))]
+        want, titles = {}, dict(known)
+        for file_id in sorted({r[0] for r in rows}):
+            own, new = {}, {}
+            for _, _, book, title in (r for r in rows if r[0] == file_id and r[2]):
+                if book not in own:
+                    own[book] = book + "9" if book in titles and titles[book] != title else book
+                new.setdefault(own[book], title)
+            want |= {(file_id, book): to for book, to in own.items()}
+            titles = new | titles
+        records_df = spark.createDataFrame(rows, "file_id string, seq long, book_id string, book_title string")
+        stored = spark.createDataFrame([(i, t, 0) for i, t in known.items()], "book_id string, book_title string, seq long")
+        got = {(r.file_id, r.book_id): r.resolved_book_id for r in records.resolve_in_order(records_df, stored).collect()}
+        assert got == want
+
+
 def test_a_fault_after_the_first_write_is_replayed(spark, sf_dir, tmp_path, monkeypatch):
     stop = read_table(spark, sf_dir, "stopwords")
     idf, model = text.frozen_statistics(read_table(spark, sf_dir, "comments_tags"), stop)

@@ -57,8 +57,8 @@ def test_stream_clouds_and_counts(spark, tables, tmp_path):
     state, cp = str(tmp_path / "tb"), str(tmp_path / "cp1")
     sstate, scp = str(tmp_path / "sent"), str(tmp_path / "cp2")
     for _ in range(2):
-        aggregates.tag_book_stream(stream_table(spark, live, "comments_tags"), state, cp)
-        aggregates.sentiment_counts_stream(stream_table(spark, live, "comments_tags"), sstate, scp)
+        aggregates.tag_book_stream(stream_table(spark, live, "comments_tags", max_files_per_trigger=1), state, cp)
+        aggregates.sentiment_counts_stream(stream_table(spark, live, "comments_tags", max_files_per_trigger=1), sstate, scp)
         rest()
     ct = read_table(spark, tables, "comments_tags")
     books = read_table(spark, tables, "books_info")
@@ -74,7 +74,7 @@ def test_stream_keyword_cloud(spark, tables, tmp_path):
     live, rest = staged(tmp_path, f"{tables}/comments_tags.parquet", "comments_tags", order_by="book_id")
     state, cp = str(tmp_path / "kw"), str(tmp_path / "cp")
     for _ in range(2):
-        aggregates.keyword_stream(stream_table(spark, live, "comments_tags"), state, cp)
+        aggregates.keyword_stream(stream_table(spark, live, "comments_tags", max_files_per_trigger=1), state, cp)
         rest()
     want = clouds.keyword_cloud(read_table(spark, tables, "comments_tags"))
     assert rows_of(aggregates.read_keyword_cloud(spark, state).collect()) == rows_of(want.collect())
@@ -84,7 +84,7 @@ def test_stream_upload_manifest(spark, tables, tmp_path):
     live, rest = staged(tmp_path, f"{tables}/reviews.parquet", "reviews", order_by="content")
     state, cp = str(tmp_path / "m"), str(tmp_path / "cp")
     for _ in range(2):
-        aggregates.manifest_stream(stream_table(spark, live, "reviews"), state, cp)
+        aggregates.manifest_stream(stream_table(spark, live, "reviews", max_files_per_trigger=1), state, cp)
         rest()
     books = read_table(spark, tables, "books_info")
     want = uploads.upload_manifest(read_table(spark, tables, "reviews"), books)
@@ -95,7 +95,7 @@ def test_stream_tag_baskets_with_late_picks(spark, tables, tmp_path):
     live, rest = staged(tmp_path, f"{tables}/tag_picks.parquet", "tag_picks", order_by="seq")
     out, cp = str(tmp_path / "picks"), str(tmp_path / "cp")
     for _ in range(2):
-        records.tag_picks_stream(stream_table(spark, live, "tag_picks"), out, cp)
+        records.tag_picks_stream(stream_table(spark, live, "tag_picks", max_files_per_trigger=1), out, cp)
         rest()
     want = prompts.tag_baskets(read_table(spark, tables, "tag_picks"))
     assert rows_of(records.read_tag_baskets(spark, out).collect()) == rows_of(want.collect())
@@ -106,10 +106,10 @@ def test_stream_generation_no_repeats(spark, tables, tmp_path):
     out, cp = str(tmp_path / "results"), str(tmp_path / "cp")
     templates = read_table(spark, tables, "prompt_templates")
     for _ in range(2):
-        records.generate_requests_stream(stream_table(spark, live, "prompt_requests"), templates, out, cp)
+        records.generate_requests_stream(stream_table(spark, live, "prompt_requests", max_files_per_trigger=1), templates, out, cp)
         rest()
     # A replay from a fresh checkpoint over the same results generates nothing new.
-    records.generate_requests_stream(stream_table(spark, live, "prompt_requests"), templates, out,
+    records.generate_requests_stream(stream_table(spark, live, "prompt_requests", max_files_per_trigger=1), templates, out,
                                      str(tmp_path / "cp-again"))
     got = spark.read.parquet(out).drop("batch_id")
     accepted = prompts.build_prompts(read_table(spark, tables, "prompt_requests"), templates).where(
@@ -126,7 +126,7 @@ def test_stream_annotation_matches_batch(spark, tables, tmp_path):
     live, rest = staged(tmp_path, f"{tables}/reviews.parquet", "reviews", parts=3)
     out, cp = str(tmp_path / "ann"), str(tmp_path / "cp")
     for _ in range(2):
-        records.annotate_stream(stream_table(spark, live, "reviews"), stop, idf, model, out, cp)
+        records.annotate_stream(stream_table(spark, live, "reviews", max_files_per_trigger=1), stop, idf, model, out, cp)
         rest()
     got = spark.read.parquet(out).drop("batch_id")
     want = text.annotate_reviews(read_table(spark, tables, "reviews"), stop, idf=idf, model=model)
