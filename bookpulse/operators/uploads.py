@@ -191,6 +191,43 @@ def merge_upload_status(uploads: DataFrame, manifest: DataFrame, now: datetime |
     )
 
 
+def audit_uploads(uploads: DataFrame, comments: DataFrame, books: DataFrame) -> DataFrame:
+    """What each upload's record claims beside what is stored in its name, to find lost, partial and repeated writes.
+
+    One row per upload that is recorded or has comments. All counts are 0 where an upload is complete. Comments are counted by
+    (upload, book) first, so an upload that holds a large share of them is spread over tasks.
+    """
+    rows = comments.groupBy("file_id", "book_id", "seq").agg(F.count("*").alias("copies"))
+    stored = rows.groupBy("file_id", "book_id").agg(F.count("*").alias("comments"), F.sum(F.col("copies") - 1).alias("repeated"))
+    listed = uploads.select("file_id", F.explode(F.array_distinct("book_ids")).alias("book_id")).where("book_id is not null")
+    known = books.select("book_id").distinct().withColumn("known", F.lit(True))
+    both = stored.withColumn("is_stored", F.lit(True)).join(listed.withColumn("is_listed", F.lit(True)), ["file_id", "book_id"], "full").join(known, "book_id", "left")
+    counts = both.groupBy("file_id").agg(
+        F.sum("comments").alias("stored_comments"), F.sum("repeated").alias("repeated_rows"),
+        F.count_if(F.col("is_listed").isNull()).alias("unlisted_books"),
+        F.count_if(F.col("is_stored").isNull()).alias("books_without_comments"),
+        F.count_if(F.col("is_listed") & F.col("known").isNull()).alias("books_not_in_catalogue"))
+    recorded = uploads.select("file_id", "status", "total_records", "processed_records", F.lit(True).alias("recorded"))
+    return recorded.join(counts, "file_id", "full").select(
+        "file_id", F.coalesce("recorded", F.lit(False)).alias("recorded"), "status", "total_records", "processed_records",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns[1:]])
+
+
+AUDIT_UPLOADS_SQL = """
+WITH ids AS (SELECT file_id FROM uploads UNION SELECT file_id FROM comments_tags),
+listed AS (SELECT DISTINCT file_id, unnest(book_ids) AS book_id FROM uploads)
+SELECT i.file_id, u.file_id IS NOT NULL AS recorded, u.status, u.total_records, u.processed_records,
+       (SELECT count(DISTINCT seq) FROM comments_tags c WHERE c.file_id = i.file_id) AS stored_comments,
+       (SELECT count(*) - count(DISTINCT seq) FROM comments_tags c WHERE c.file_id = i.file_id) AS repeated_rows,
+       (SELECT count(DISTINCT book_id) FROM comments_tags c WHERE c.file_id = i.file_id
+        AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.file_id = i.file_id AND l.book_id = c.book_id)) AS unlisted_books,
+       (SELECT count(*) FROM listed l WHERE l.file_id = i.file_id AND l.book_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM comments_tags c WHERE c.file_id = i.file_id AND c.book_id = l.book_id)) AS books_without_comments,
+       (SELECT count(*) FROM listed l WHERE l.file_id = i.file_id AND l.book_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM books_info b WHERE b.book_id = l.book_id)) AS books_not_in_catalogue
+FROM ids i LEFT JOIN uploads u USING (file_id)
+"""
+
 VALID_REVIEWS_SQL = """
 SELECT * FROM reviews
 WHERE book_id IS NOT NULL AND book_title IS NOT NULL AND comment_id IS NOT NULL AND content IS NOT NULL

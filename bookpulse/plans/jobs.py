@@ -13,11 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse.operators import catalog, clouds, comments
-from bookpulse.operators import pages, prompts, snapshots, text
+from bookpulse.operators import pages, parsing, prompts, snapshots, text
 from bookpulse.operators import uploads as up
-from bookpulse.plans.ingest import ingest_staged_reviews
+from bookpulse.plans.ingest import ingest_staged_reviews, load_upload_queue, loaded_rows
 from bookpulse.session import ensure_shipped
 from bookpulse.sources import landing
+from bookpulse.sources.standing import StandingTables
 from bookpulse.sources.tables import SCHEMAS, append_table, new_location, read_table, write_new
 from bookpulse.streaming import aggregates as stream_aggs
 from bookpulse.streaming import records as stream_records
@@ -394,6 +395,32 @@ def ingest_staged_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return written.select(*comments.columns)
 
 
+def annotate_with_parser_job(spark: SparkSession, tables_dir: str,
+                             load_parser: Callable[[], parsing.Parser] = parsing.pair_parser) -> DataFrame:
+    """Staged reviews annotated in full, with the phrases a parser finds in their summaries among the labels."""
+    return parsing.annotate_with_parser(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "stopwords"), load_parser)
+
+
+def standing_tables(spark: SparkSession, tables_dir: str, location: str, names: list[str], key: str = "file_id") -> StandingTables:
+    """The standing tables at ``location``; on first use they start as copies of the stored ones."""
+    tables = StandingTables(spark, location, {name: SCHEMAS[name] for name in names}, key)
+    if not tables.versions():
+        tables.commit({name: (_t(spark, tables_dir, name), None) for name in names})
+    return tables
+
+
+def load_upload_queue_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """All staged uploads loaded into the standing tables at ``location``, and what then stands in each upload's name."""
+    tables = standing_tables(spark, tables_dir, location or new_location(spark, "standing_tables"), ["books_info", "comments_tags", "uploads"])
+    load_upload_queue(tables, _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "stopwords"))
+    return loaded_rows(tables)
+
+
+def audit_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upload's claims beside the comments and books actually stored."""
+    return up.audit_uploads(_t(spark, tables_dir, "uploads"), _t(spark, tables_dir, "comments_tags"), _t(spark, tables_dir, "books_info"))
+
+
 # Landing files ---------------------------------------------------------------------------
 
 def profile_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
