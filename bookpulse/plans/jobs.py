@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookpulse.operators import catalog, clouds, comments
 from bookpulse.operators import pages, parsing, prompts, snapshots, text
 from bookpulse.operators import uploads as up
+from bookpulse.plans import generation
 from bookpulse.plans.ingest import ingest_staged_reviews, load_upload_queue, loaded_rows
 from bookpulse.session import ensure_shipped
 from bookpulse.sources import landing
@@ -205,17 +206,20 @@ def build_prompts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_batch_job(spark: SparkSession, tables_dir: str,
-                       generator: Callable[[str], str] = prompts.outline_generator) -> DataFrame:
-    """Generate for every accepted request not yet in generation_results; store the rows.
+                       generator: Callable[[str], str] = prompts.outline_generator, location: str | None = None) -> DataFrame:
+    """Generate for every accepted request that the results at ``location`` do not hold yet; the new rows are added there.
 
-    The new rows are written once to a new results folder and read back, so the
-    generator is called exactly once per request.
+    The generator is called once per request, also when the job is run again or was stopped.
     """
-    out = prompts.generate_batch(
-        _t(spark, tables_dir, "prompt_requests"), _t(spark, tables_dir, "prompt_templates"),
-        generator, existing=_t(spark, tables_dir, "generation_results"),
-    )
-    return write_new(out, new_location(spark, "generation_results_new"))
+    tables = standing_tables(spark, tables_dir, location or new_location(spark, "generation_results"), [generation.TABLE], "task_id")
+    return generation.generate_into(tables, _t(spark, tables_dir, "prompt_requests"), _t(spark, tables_dir, "prompt_templates"), generator)
+
+
+def retry_generation_job(spark: SparkSession, tables_dir: str,
+                         generator: Callable[[str], str] = prompts.outline_generator, location: str | None = None) -> DataFrame:
+    """All writing tasks at ``location`` after those without a proper text were tried again."""
+    tables = standing_tables(spark, tables_dir, location or new_location(spark, "generation_results"), [generation.TABLE], "task_id")
+    return generation.retry_generation(tables, _t(spark, tables_dir, "prompt_templates"), generator)
 
 
 def generation_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,12 @@ class StandingTables:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{name}")
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def folder(self, name: str) -> str:
+        """A folder beside the tables, for what a job must remember between commits."""
+        path, storage = self._path(name)
+        storage.mkdirs(path)
+        return path.toString()
+
     def versions(self) -> list[int]:
         """The numbers of all published changes, in order."""
         path, storage = self._path("commits")
