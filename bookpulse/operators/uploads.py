@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookpulse.functions.order import numbered
 from bookpulse.functions.scale import now_literal, size_text, utc_text
 from bookpulse.operators.catalog import resolve_book_ids
 from bookpulse.sources.tables import REQUIRED_REVIEW_COLUMNS
@@ -88,12 +89,9 @@ def upload_manifest(reviews: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def _queue_numbers(uploads: DataFrame, queued: Column) -> DataFrame:
-    """(file_id, queue_no) numbering queued uploads 2, 3, ... by upload_time then file_id.
-
-    Only queued rows enter the (global) window: the queue is short by design.
-    """
-    w = Window.partitionBy().orderBy("upload_time", "file_id")
-    return uploads.where(queued).select("file_id", (F.row_number().over(w) + 1).alias("queue_no"))
+    """(file_id, queue_no) numbering queued uploads 2, 3, ... by upload_time then file_id."""
+    waiting = numbered(uploads.where(queued).select("file_id", "upload_time"), "place", F.col("upload_time"), F.col("file_id"))
+    return waiting.select("file_id", (F.col("place") + 1).alias("queue_no"))
 
 
 def upload_history(uploads: DataFrame, file_ids: list[str] | None = None) -> DataFrame:
@@ -103,9 +101,8 @@ def upload_history(uploads: DataFrame, file_ids: list[str] | None = None) -> Dat
     if file_ids is not None:
         rows = rows.where(F.col("file_id").isin(list(file_ids)))
     dash = F.lit("-")
-    w = Window.partitionBy().orderBy(F.col("upload_time").desc(), "file_id")
-    return rows.select(
-        F.row_number().over(w).cast("bigint").alias("position"),
+    return numbered(rows, "position", F.col("upload_time").desc(), F.col("file_id")).select(
+        "position",
         "file_id", "filename",
         size_text(F.col("size")).alias("size_text"),
         F.coalesce("status", F.lit("pending")).alias("status"),

@@ -12,10 +12,11 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
+from bookpulse.functions.order import numbered
 from bookpulse.functions.text import ustrip
 from bookpulse.sources.tables import REQUIRED_REVIEW_COLUMNS, REVIEW_COLUMNS
 
@@ -126,10 +127,10 @@ class ReviewFileRecords:
 def file_ordinals(files: DataFrame) -> DataFrame:
     """(file_id, ordinal): 0-based position in (upload_time, file_id) order.
 
-    Only file metadata enters this global window, never the file bytes.
+    Only file metadata is sorted, never the file bytes.
     """
-    w = Window.partitionBy().orderBy("upload_time", "file_id")
-    return files.select("file_id", (F.row_number().over(w) - 1).alias("ordinal"))
+    placed = numbered(files.select("file_id", "upload_time"), "place", F.col("upload_time"), F.col("file_id"))
+    return placed.select("file_id", (F.col("place") - 1).alias("ordinal"))
 
 
 def parse_landing_files(files: DataFrame, ordinals: DataFrame | None = None) -> DataFrame:
