@@ -29,7 +29,7 @@ def _read_if_present(spark: SparkSession, path: str, schema: str | None = None)
 
 def tag_picks_stream(picks: DataFrame, out: str, checkpoint: str) -> None:
     """Land every arriving pick once; late picks simply join the log."""
-    run_until_caught_up(picks, checkpoint, append_writer(out), output_mode="append")
+    run_until_caught_up(picks, checkpoint, append_writer(out))
 
 
 def read_tag_baskets(spark: SparkSession, out: str) -> DataFrame:
@@ -57,7 +57,7 @@ def generate_requests_stream(requests: DataFrame, templates: DataFrame, results:
         out = generate_batch(batch, templates, generator, existing=existing)
         out.write.mode("append").parquet(f"{results}/batch_id={batch_id}")
 
-    run_until_caught_up(requests, checkpoint, on_batch, output_mode="append")
+    run_until_caught_up(requests, checkpoint, on_batch)
 
 
 # Annotation ---------------------------------------------------------------------------
@@ -70,7 +70,7 @@ def annotate_stream(reviews: DataFrame, stopwords: DataFrame, idf: DataFrame, mo
         annotated = annotate_reviews(batch, stopwords, idf=idf, model=model)
         annotated.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    run_until_caught_up(reviews, checkpoint, on_batch, output_mode="append")
+    run_until_caught_up(reviews, checkpoint, on_batch)
 
 
 # Landing file ingest ---------------------------------------------------------------------
@@ -207,7 +207,7 @@ def ingest_landing_stream(files: DataFrame, books: DataFrame, stopwords: DataFra
             [(p.file_id, p.filename, "failed", 0, 0, [], failed[p.file_id]) for p in profiles if p.file_id in failed], MANIFEST_SCHEMA)
         append_table(rows.unionByName(rejected), f"{out}/manifest", ["file_id"])
 
-    run_until_caught_up(files, checkpoint, on_batch, output_mode="append")
+    run_until_caught_up(files, checkpoint, on_batch)
 
 
 def read_manifest(spark: SparkSession, out: str) -> DataFrame:

@@ -6,11 +6,12 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bookpulse.operators import clouds, comments, prompts, text, uploads
 from bookpulse.sources.tables import read_table
 from bookpulse.streaming import aggregates, records
-from bookpulse.streaming.common import stream_table
+from bookpulse.streaming.common import AggregateLog, Mergeable, stream_table
 from tests.conftest import rows_of
 
 
@@ -131,3 +132,23 @@ def test_stream_annotation_matches_batch(spark, tables, tmp_path):
     got = spark.read.parquet(out).drop("batch_id")
     want = text.annotate_reviews(read_table(spark, tables, "reviews"), stop, idf=idf, model=model)
     assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
+
+
+def test_merged_parts_leave_results_unchanged(spark, tmp_path):
+    """Thirty batches, some of them run again, by a new process every few batches."""
+    totals = Mergeable(["k"], lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v"), F.min("v").alias("low")), {"v": F.sum("v"), "low": F.min("low")})
+    want = {}
+    for i in range(30):
+        if i % 7 == 0:
+            log = AggregateLog(spark, str(tmp_path), totals, fan=3)
+        rows = [(f"k{(i * j) % 5}", i + j) for j in range(4)]
+        for k, v in rows:
+            total, low = want.get(k, (0, v))
+            want[k] = (total + v, min(low, v))
+        batch = spark.createDataFrame(rows, "k string, v long").coalesce(1)
+        log.add(batch, i)
+        if i % 4 == 0:
+            log.add(batch, i)
+        assert len(log.parts()) <= 2 * 4
+        if i in (1, 8, 29):
+            assert {r.k: (r.v, r.low) for r in log.read().collect()} == want
