@@ -27,7 +27,7 @@ def call_once(tables: StandingTables, todo: DataFrame, generator: Callable[[str]
     (generate(todo.join(calls.select("task_id"), "task_id", "left_anti"), generator)
      .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(log))
     calls = tables.spark.read.schema(RESULT_SCHEMA).parquet(log)
-    return calls.join(todo.select("task_id"), "task_id", "left_semi").dropDuplicates(["task_id"])
+    return calls.join(todo.select("task_id"), "task_id", "left_semi").dropDuplicates(["task_id"]).select(*calls.columns)
 
 
 def generate_into(tables: StandingTables, requests: DataFrame, templates: DataFrame, generator: Callable[[str], str]) -> DataFrame:
