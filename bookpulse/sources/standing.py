@@ -37,8 +37,9 @@ class StandingTables:
         return sorted(int(f.getPath().getName()) for f in storage.listStatus(path)) if storage.exists(path) else []
 
     def _parts(self, name: str, schema: str) -> DataFrame | None:
-        folders = [f"{self.location}/{name}/version={v}" for v in self.versions()]
-        folders = [f for f in folders if self._path(f.removeprefix(f"{self.location}/"))[1].exists(self._path(f.removeprefix(f"{self.location}/"))[0])]
+        """What the published changes wrote under ``name``, with the number of the change."""
+        written = [self._path(f"{name}/version={v}") for v in self.versions()]
+        folders = [path.toString() for path, storage in written if storage.exists(path)]
         if not folders:
             return None
         return self.spark.read.schema(f"{schema}, version LONG").option("basePath", f"{self.location}/{name}").parquet(*folders)
