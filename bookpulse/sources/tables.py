@@ -7,6 +7,8 @@ and a missing optional column reads as NULL instead of changing the schema.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,16 +97,32 @@ def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, the shuffle files of a query are deleted as soon as it ends, not when its plan is collected.
+
+    For queries that run once, like a write: a chain of them then needs disk for its largest step, not for all of them.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_new(df: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new location and return the table read back.
 
     Reading back cuts the lineage: later steps scan the written files instead of
     recomputing the plan.
     """
-    if partition_by:
-        gathered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
-    else:
-        df.write.mode("errorifexists").parquet(location)
+    with short_lived_shuffles(df.sparkSession):
+        if partition_by:
+            gathered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+        else:
+            df.write.mode("errorifexists").parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
@@ -146,11 +164,16 @@ class Scratch:
         self.locations.append(new_location(self.spark, name))
         return write_new(df, self.locations[-1])
 
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_: object) -> None:
+    def clear(self) -> None:
+        """Delete the tables written so far."""
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
         for location in self.locations:
             path = hadoop.Path(location)
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.locations = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.clear()
