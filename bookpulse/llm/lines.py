@@ -10,12 +10,13 @@ occurrence of each connected group is kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.llm.components import Groups, connected_components
@@ -23,6 +24,7 @@ from bookpulse.llm.words import joined, ranges, split_words
 from bookpulse.sources.tables import Scratch, materialize
 
 NODE = "struct<doc_id: long, line: int>"
+PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
 TILE = 256
 CELLS = 1 << 18
 FAR = 1 << 29
@@ -32,18 +34,24 @@ def similar(flat: np.ndarray, size: np.ndarray, x: np.ndarray, y: np.ndarray, le
     """Whether the edit similarity of lines ``x[i]`` and ``y[i]``, 1 - distance / longer length, is at least ``least``.
 
     ``flat`` has the words of all lines, ``size`` their numbers. Many pairs are compared in one table of edit distances, of
-    which only the cells near enough to the diagonal are filled; pairs too far apart leave it early.
+    which only the cells near enough to the diagonal are filled; pairs too far apart leave it early. Near copies mostly differ
+    in few words, so all pairs are first tried with few edits, and those that need more with four times as many each time.
     """
     first, result = np.cumsum(size) - size, np.zeros(len(x), bool)
     room = ((1 - least) * np.maximum(size[x], size[y]) + 1e-9).astype(np.int64)
     order = np.argsort(size[x] + size[y], kind="stable")
     order = order[np.abs(size[x] - size[y])[order] <= room[order]]
-    at = 0
-    while at < len(order):
-        width = 2 * int(room[order[at]]) + 1
-        mine = order[at : at + max(1, CELLS // width)]
-        at += len(mine)
-        result[mine] = _within(flat, first, size, x[mine], y[mine], room[mine])
+    reach = 4
+    while len(order):
+        edits = np.minimum(room, reach)
+        tried = order[np.abs(size[x] - size[y])[order] <= edits[order]]
+        at = 0
+        while at < len(tried):
+            mine = tried[at : at + max(1, CELLS // (2 * int(edits[tried[at]]) + 1))]
+            at += len(mine)
+            result[mine] = _within(flat, first, size, x[mine], y[mine], edits[mine])
+        order = order[~result[order] & (room[order] > reach)]
+        reach *= 4
     return result
 
 
@@ -151,7 +159,7 @@ def _common_runs(distinct: DataFrame, least: float, sample: int = 20_000, most:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["run"])
 
     share = max(1, distinct.count() // sample)
-    counts = (distinct.where(F.pmod("id", F.lit(share)) == 0).select("words").mapInArrow(runs, "run long")
+    counts = (distinct.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("words").mapInArrow(runs, "run long")
               .groupBy("run").count().where("count > 1").orderBy(F.desc("count")).limit(most).collect())
     found = np.array(sorted((r["run"], min(r["count"], 255)) for r in counts), dtype=np.uint64).reshape(-1, 2)
     return found[:, 0].copy(), found[:, 1].copy()
@@ -183,10 +191,14 @@ def rare_runs(distinct: DataFrame, *, least: float = 0.8) -> DataFrame:
     return distinct.select("id", "words").mapInArrow(pick, "run long, id long")
 
 
-def parities(flat: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """One bit for each of 64 classes of words: whether a line has an odd number of words of the class."""
-    ends = np.cumsum(size)
-    so_far = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.uint64(1) << (flat >> np.uint32(6)).astype(np.uint64) % np.uint64(64))])
+def parities(flat: np.ndarray, size: np.ndarray, lane: int = 0) -> np.ndarray:
+    """One bit for each of 64 classes of words: whether a line has an odd number of words of the class.
+
+    Each ``lane`` has its own 64 classes, and most words belong to none of them.
+    """
+    ends, kind = np.cumsum(size), flat >> np.uint32(6)
+    bits = np.where((kind >> np.uint32(6)) % np.uint32(len(PARITY)) == lane, np.uint64(1) << kind.astype(np.uint64) % np.uint64(64), np.uint64(0))
+    so_far = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(bits)])
     return so_far[ends] ^ so_far[ends - size]
 
 
@@ -215,7 +227,7 @@ def _link_crowd(least: float):
     def link(table: pa.Table) -> pa.Table:
         column = table["words"].combine_chunks()
         flat, size = _flat(column)
-        own, bags, parity = table["own"].to_numpy(), _bags(flat, size), parities(flat, size)
+        own, bags, parity = table["own"].to_numpy(), _bags(flat, size), [parities(flat, size, i) for i in range(len(PARITY))]
         groups, both = Groups(len(size)), own.any()
         node = table["node"].combine_chunks()
         keys = list(zip(node.field("doc_id").to_pylist(), node.field("line").to_pylist(), strict=True))
@@ -231,7 +243,8 @@ def _link_crowd(least: float):
                     continue
                 if size[other[0]] * least > size[mine[-1]] + 1 or size[mine[0]] * least > size[other[-1]] + 1:
                     continue
-                x, y = np.nonzero(np.bitwise_count(parity[mine][:, None] ^ parity[other]) <= _room(size[mine][:, None], size[other], least))
+                unlike = sum(np.bitwise_count(lane[mine][:, None] ^ lane[other]).astype(np.int64) for lane in parity)
+                x, y = np.nonzero(unlike <= _room(size[mine][:, None], size[other], least))
                 x, y, step = mine[x], other[y], 64
                 near = (groups.of[x] != groups.of[y]) & _may_match(bags[x], bags[y], size[x], size[y], least)
                 x, y = x[near], y[near]
@@ -252,19 +265,21 @@ def _link_crowd(least: float):
 def line_links(distinct: DataFrame, scratch: Scratch, *, least: float = 0.8, few: int = 64, crowd: int = 4096) -> DataFrame:
     """Links that connect all different lines whose edit similarity is at least ``least``.
 
-    ``distinct`` has one row per different line: ``id``, a hash of it, ``node``, the ``(doc_id, line)`` of its first
-    occurrence, ``words``, and their ``parity`` and number, ``size``. Intermediate tables go to ``scratch``. Where up to ``few`` lines meet they are checked as pairs, each once. Where more meet, a task checks the
-    crowd and returns only links that connect it; crowds beyond ``crowd`` lines are cut into parts, and every two parts meet.
+    ``distinct`` has one row per different line: ``id``, a number of its own, ``node``, the ``(doc_id, line)`` of its first
+    occurrence, ``words``, and their number, ``size``, and their ``PARITY``. Intermediate tables go to ``scratch``.
+    Where up to ``few`` lines meet they are checked as pairs, each once. Where more meet, a task checks the crowd and returns
+    only links that connect it; crowds beyond ``crowd`` lines are cut into parts, and every two parts meet.
     """
     met = scratch.write(rare_runs(distinct, least=least).withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1"), "line_runs")
     # Near copies share many runs; the same lines need to meet only once.
-    once = scratch.write(met.groupBy("run", "n").agg(F.bit_xor("id").alias("all"), F.min("id").alias("low"), F.max("id").alias("high"))
+    once = scratch.write(met.groupBy("run", "n").agg(F.bit_xor(F.xxhash64("id")).alias("all"), F.min("id").alias("low"), F.max("id").alias("high"))
                        .groupBy("n", "all", "low", "high").agg(F.min("run").alias("run")).select("run", "n"), "line_meetings")
-    small = met.drop("n").join(once.where(F.col("n") <= few).select("run"), "run").join(distinct.select("id", "parity", "size"), "id")
-    one, two = (small.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "parity", "size")]) for side in ("a", "b"))
+    small = met.drop("n").join(once.where(F.col("n") <= few).select("run"), "run").join(distinct.select("id", "size", *PARITY), "id")
+    one, two = (small.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", *PARITY)]) for side in ("a", "b"))
+    unlike = reduce(Column.__add__, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in PARITY])
     room = 2 * F.floor((1 - least) * F.greatest("size_a", "size_b") + 1e-9) - F.abs(F.col("size_a") - F.col("size_b"))
     pairs = scratch.write(
-        one.join(two, "run").where(F.col("id_a") < F.col("id_b")).where(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= room)
+        one.join(two, "run").where(F.col("id_a") < F.col("id_b")).where(unlike <= room)
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "line_pairs")
 
     def check(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -275,27 +290,52 @@ def line_links(distinct: DataFrame, scratch: Scratch, *, least: float = 0.8, few
             near[left] = similar(np.concatenate([flat_a, flat_b]), np.concatenate([size_a, size_b]), left, left + len(size_a), least)
             yield pa.array(near)
 
-    for name in ("a", "b"):
-        pairs = pairs.join(distinct.select(F.col("id").alias(name), F.col("node").alias(f"node_{name}"), F.col("words").alias(f"words_{name}")), name)
-    pairs = pairs.where(F.arrow_udf(check, "boolean")("words_a", "words_b")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     crowds = once.where(F.col("n") > few).select("run", F.ceil(F.col("n") / crowd).cast("int").alias("parts"))
+    members = scratch.write(met.drop("n").join(crowds, "run"), "line_crowds")
+    # Words are fetched once, and only those of lines that are compared.
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id")).distinct()
+    lines = scratch.write(distinct.select("id", "node", "words").join(compared, "id", "left_semi"), "compared_lines")
+    for name in ("a", "b"):
+        pairs = pairs.join(lines.select(F.col("id").alias(name), F.col("node").alias(f"node_{name}"), F.col("words").alias(f"words_{name}")), name)
+    # The comparison takes long for its bytes, so adaptive execution would give too few tasks to it.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(tasks).where(F.arrow_udf(check, "boolean")("words_a", "words_b")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    members = (met.drop("n").join(crowds, "run").join(distinct.select("id", "node", "words"), "id")
+    members = (members.join(lines, "id")
                .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                .select("node", "words", "run", (F.col("part") > F.col("other")).cast("int").alias("own"),
                        F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    crowded = members.groupBy("run", "low", "high").applyInArrow(_link_crowd(least), f"a {NODE}, b {NODE}")
+    crowded = members.repartition(tasks, "run", "low", "high").groupBy("run", "low", "high").applyInArrow(_link_crowd(least), f"a {NODE}, b {NODE}")
     return pairs.unionByName(crowded)
 
 
 def summed_up(lines: DataFrame) -> DataFrame:
-    """``lines`` with the ``parity`` and the number, ``size``, of their ``words``."""
+    """``lines`` with the number, ``size``, of their ``words``, and the parities of all lanes, ``PARITY``."""
 
-    def parity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def lanes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in columns:
-            yield pa.array(parities(*_flat(words)).view(np.int64))
+            flat, size = _flat(words)
+            yield pa.StructArray.from_arrays([pa.array(parities(flat, size, i).view(np.int64)) for i in range(len(PARITY))], PARITY)
+
+    found = F.arrow_udf(lanes, ", ".join(f"{c} long" for c in PARITY))("words")
+    return lines.withColumn("size", (F.octet_length("words") / 4).cast("int")).withColumn("found", found).select("*", "found.*").drop("found")
 
-    return lines.withColumn("parity", F.arrow_udf(parity, "long")("words")).withColumn("size", (F.octet_length("words") / 4).cast("int"))
+
+def _distinct_lines(docs: DataFrame, scratch: Scratch, *, min_words: int, slices: int = 2) -> tuple[DataFrame, DataFrame]:
+    """The places of all lines with their digests, and one row with the words of each different line.
+
+    The words are most of the data. They are shuffled in ``slices``, and kept for different lines only.
+    """
+    place = F.struct("doc_id", "line")
+    with Scratch(docs.sparkSession) as whole:
+        lines = whole.write(line_table(docs, min_words=min_words), "lines")
+        firsts = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line", "words")).alias("first"), F.max(place).alias("last")).select(
+            "digest", F.struct("first.doc_id", "first.line").alias("node"), "last", "first.words")
+        # Row numbers serve as ids, as their equal leading bytes take little room in shuffles.
+        number = F.monotonically_increasing_id() * slices
+        parts = [scratch.write(summed_up(firsts.where(F.crc32("digest") % slices == i)).withColumn("id", number + i), "distinct_lines")
+                 for i in range(slices)]
+        return scratch.write(lines.select("doc_id", "line", "digest"), "line_places"), reduce(DataFrame.unionByName, parts)
 
 
 def remove_repeated_lines(docs: DataFrame, *, min_words: int = 3, least: float = 0.8) -> DataFrame:
@@ -305,17 +345,16 @@ def remove_repeated_lines(docs: DataFrame, *, min_words: int = 3, least: float =
     fewer than ``min_words`` words stay, and so do the texts of rows without ``doc_id``; null texts stay null. Rows with
     the same ``doc_id`` count as one document. Other columns pass through; one named ``n_removed`` is replaced.
     """
-    lines = materialize(line_table(docs, min_words=min_words), "lines")
     place = F.struct("doc_id", "line")
-    distinct = materialize(summed_up(lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line", "words")).alias("first"), F.max(place).alias("last")).select(
-        "digest", F.xxhash64("digest").alias("id"), F.struct("first.doc_id", "first.line").alias("node"), "last", "first.words")), "distinct_lines")
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as kept_long, Scratch(docs.sparkSession) as scratch:
+        lines, distinct = _distinct_lines(docs, kept_long, min_words=min_words)
         links = materialize(line_links(distinct, scratch, least=least), "line_links")
-    groups = connected_components(links)
-    kept = distinct.join(groups, "node", "left").where("component is not null or node <> last").select(
-        "digest", F.coalesce("component", "node").alias("kept"))
-    dropped = (lines.select("doc_id", "line", "digest").join(kept, "digest").where(F.col("kept") != place)
-               .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
+        scratch.clear()
+        groups = connected_components(links)
+        kept = distinct.join(groups, "node", "left").where("component is not null or node <> last").select(
+            "digest", F.coalesce("component", "node").alias("kept"))
+        dropped = materialize(lines.join(kept, "digest").where(F.col("kept") != place)
+                              .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")), "repeated_lines")
     gone = F.coalesce("dropped", F.array().cast("array<int>"))
     return docs.drop("n_removed", "dropped").join(dropped, "doc_id", "left").withColumn(
         "text", F.when(F.size(gone) == 0, F.col("text")).otherwise(F.array_join(
