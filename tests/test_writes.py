@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bookpulse.operators import prompts, uploads
-from bookpulse.sources.tables import append_table, read_table
+from bookpulse.sources.tables import Scratch, append_table, materialize, read_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -57,3 +57,25 @@ def test_an_upload_is_written_to_few_files(spark, tmp_path):
     append_table(rows.where("file_id = 'f1'").limit(10), str(tmp_path / "t"), partition_by=["file_id"])
     assert [len(list((tmp_path / "t" / f"file_id=f{i}").glob("*.parquet"))) for i in range(5)] == [1] * 5
     assert spark.read.parquet(str(tmp_path / "t")).count() == 3210
+
+
+def test_materialize_keeps_plans_usable_and_restores_the_setting(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    counted = spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count()
+    assert {tuple(r) for r in materialize(counted).collect()} == {(k, 143 if k < 6 else 142) for k in range(7)}
+    assert sum(r["count"] for r in counted.collect()) == 1000  # the same plan can run again
+    assert spark.conf.get(setting) == before
+
+
+def test_scratch_deletes_only_its_own_tables(spark):
+    outside = materialize(spark.range(3))
+    with Scratch(spark) as scratch:
+        inside = scratch.write(outside, "inside")
+        assert inside.count() == 3
+        location = scratch.locations[0]
+        scratch.clear()
+        assert scratch.locations == []
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(location)
+    assert outside.count() == 3
