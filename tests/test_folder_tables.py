@@ -12,6 +12,7 @@ from tests.conftest import rows_of
 
 STREAMS = [
     jobs.annotate_reviews_stream_job,
+    jobs.stream_book_tag_cloud_job,
 ]
 
 
