@@ -13,6 +13,7 @@ from tests.conftest import rows_of
 STREAMS = [
     jobs.annotate_reviews_stream_job,
     jobs.stream_book_tag_cloud_job,
+    jobs.ingest_landing_stream_job,
 ]
 
 
