@@ -14,6 +14,7 @@ STREAMS = [
     jobs.annotate_reviews_stream_job,
     jobs.stream_book_tag_cloud_job,
     jobs.ingest_landing_stream_job,
+    jobs.stream_generate_requests_job,
 ]
 
 
