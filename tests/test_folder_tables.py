@@ -15,6 +15,7 @@ STREAMS = [
     jobs.stream_book_tag_cloud_job,
     jobs.ingest_landing_stream_job,
     jobs.stream_generate_requests_job,
+    jobs.stream_global_tag_cloud_job,
 ]
 
 
