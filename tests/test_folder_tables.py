@@ -16,6 +16,7 @@ STREAMS = [
     jobs.ingest_landing_stream_job,
     jobs.stream_generate_requests_job,
     jobs.stream_global_tag_cloud_job,
+    jobs.stream_sentiment_stats_job,
 ]
 
 
