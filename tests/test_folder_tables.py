@@ -17,6 +17,7 @@ STREAMS = [
     jobs.stream_generate_requests_job,
     jobs.stream_global_tag_cloud_job,
     jobs.stream_sentiment_stats_job,
+    jobs.stream_keyword_cloud_job,
 ]
 
 
