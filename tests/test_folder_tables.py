@@ -18,6 +18,7 @@ STREAMS = [
     jobs.stream_global_tag_cloud_job,
     jobs.stream_sentiment_stats_job,
     jobs.stream_keyword_cloud_job,
+    jobs.stream_upload_manifest_job,
 ]
 
 
