@@ -19,6 +19,7 @@ STREAMS = [
     jobs.stream_sentiment_stats_job,
     jobs.stream_keyword_cloud_job,
     jobs.stream_upload_manifest_job,
+    jobs.stream_tag_baskets_job,
 ]
 
 
