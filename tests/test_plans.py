@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from bookpulse.operators import clouds, snapshots
 from bookpulse.plans import jobs
+from bookpulse.sources.tables import read_table
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDTF"]
 PYTHON_ALLOWED = {"extract_keywords_textrank": {"MapInPandas"}, "parse_landing_files": {"PythonUDTF"}}
@@ -58,6 +60,18 @@ def test_tags_are_counted_before_books_are_gathered(spark, sf_dir, name):
     assert re.search(r"hashpartitioning\(name#\d+, book_id#\d+", plan)
 
 
+UPLOAD_CLOUDS = {
+    "refresh_snapshots": (snapshots.refresh_snapshots, ["cloud_snapshots", "comments_tags", "uploads", "books_info"]),
+}
+
+
+@pytest.mark.parametrize("name", UPLOAD_CLOUDS)
+def test_the_books_of_uploads_are_not_broadcast(spark, data_root, name):
+    operator, tables = UPLOAD_CLOUDS[name]
+    plan = plan_of(operator(*[read_table(spark, f"{data_root}/sf0.001", t) for t in tables]))
+    assert re.findall(r"(\w+Join) \[book_id#\d+, part#\d+\]", plan) == ["SortMergeJoin"]
+
+
 def test_global_top_k_and_pruned_scan(spark, sf_dir):
     df = jobs.global_tag_cloud_job(spark, sf_dir)
     df.collect()
