@@ -63,6 +63,7 @@ def test_tags_are_counted_before_books_are_gathered(spark, sf_dir, name):
 UPLOAD_CLOUDS = {
     "refresh_snapshots": (snapshots.refresh_snapshots, ["cloud_snapshots", "comments_tags", "uploads", "books_info"]),
     "upload_cloud_cached": (snapshots.upload_cloud_cached, ["cloud_snapshots", "comments_tags", "uploads"]),
+    "upload_tag_cloud": (clouds.upload_tag_cloud, ["comments_tags", "uploads"]),
 }
 
 
