@@ -64,6 +64,7 @@ UPLOAD_CLOUDS = {
     "refresh_snapshots": (snapshots.refresh_snapshots, ["cloud_snapshots", "comments_tags", "uploads", "books_info"]),
     "upload_cloud_cached": (snapshots.upload_cloud_cached, ["cloud_snapshots", "comments_tags", "uploads"]),
     "upload_tag_cloud": (clouds.upload_tag_cloud, ["comments_tags", "uploads"]),
+    "write_snapshot": (snapshots.write_snapshot, ["comments_tags", "uploads"]),
 }
 
 
