@@ -262,25 +262,54 @@ def _link_crowd(least: float):
     return link
 
 
+def _split_meetings(met: DataFrame, least: float, few: int) -> DataFrame:
+    """``meeting, id, many``: smaller and fewer meetings for all similar lines that share a run, from their ``run, id, size``.
+
+    Similar lines have similar lengths, so those that share a run are split by length class, each class with the next shorter
+    one. A passage that many lines quote has many runs, and much the same lines meet at each. Meetings of more than ``few``
+    lines, ``many``, become one if they agree in the least of two hashes of their lines; smaller ones if their lines are equal.
+    """
+    # Classes are slightly wider than two similar lengths can be apart, so rounding cannot put a class between them.
+    met = met.withColumn("class", F.floor(F.log("size") / float(np.log(1.01 / least))))
+    place = Window.partitionBy("run", "place")
+    number, other = F.xxhash64("id"), F.xxhash64("id", F.lit(1))
+    return (met.withColumn("place", F.col("class")).unionByName(met.withColumn("place", F.col("class") + 1))
+            .select("id", "place", F.count("*").over(place).alias("n"), F.max("class").over(place).alias("longest"),
+                    F.min(number).over(place).alias("low"), F.min(other).over(place).alias("other"), F.bit_xor(number).over(place).alias("all"))
+            # Where only the shorter class came, its lines meet in their own place as well.
+            .where((F.col("n") > 1) & (F.col("longest") == F.col("place")))
+            .select(F.when(F.col("n") > few, F.xxhash64("low", "other")).otherwise(F.xxhash64("low", "all", "n")).alias("meeting"),
+                    "id", (F.col("n") > few).alias("many")).distinct())
+
+
 def line_links(distinct: DataFrame, scratch: Scratch, *, least: float = 0.8, few: int = 64, crowd: int = 4096) -> DataFrame:
     """Links that connect all different lines whose edit similarity is at least ``least``.
 
     ``distinct`` has one row per different line: ``id``, a number of its own, ``node``, the ``(doc_id, line)`` of its first
     occurrence, ``words``, and their number, ``size``, and their ``PARITY``. Intermediate tables go to ``scratch``.
-    Where up to ``few`` lines meet they are checked as pairs, each once. Where more meet, a task checks the crowd and returns
-    only links that connect it; crowds beyond ``crowd`` lines are cut into parts, and every two parts meet.
+    Where up to ``few`` lines meet they are checked as pairs, each once. Where more meet, they are split by length first. If
+    they are still more, a task checks the crowd and returns only links that connect it; crowds beyond ``crowd`` lines are cut
+    into parts, and every two parts meet.
     """
     met = scratch.write(rare_runs(distinct, least=least).withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1"), "line_runs")
     # Near copies share many runs; the same lines need to meet only once.
     once = scratch.write(met.groupBy("run", "n").agg(F.bit_xor(F.xxhash64("id")).alias("all"), F.min("id").alias("low"), F.max("id").alias("high"))
                        .groupBy("n", "all", "low", "high").agg(F.min("run").alias("run")).select("run", "n"), "line_meetings")
-    small = met.drop("n").join(once.where(F.col("n") <= few).select("run"), "run").join(distinct.select("id", "size", *PARITY), "id")
-    one, two = (small.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", *PARITY)]) for side in ("a", "b"))
-    unlike = reduce(Column.__add__, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in PARITY])
+    crowded = met.drop("n").join(once.where(F.col("n") > few).select("run"), "run").join(distinct.select("id", "size"), "id")
+    split = scratch.write(_split_meetings(scratch.write(crowded, "crowded_runs"), least, few), "split_meetings")
+    # All lanes together are a signature of 64 classes. It rules out most pairs, and only the others need the lanes themselves.
+    known = distinct.select("id", "size", reduce(Column.bitwiseXOR, [F.col(c) for c in PARITY]).alias("parity"))
+    small = (met.drop("n").join(once.where(F.col("n") <= few).select("run"), "run")
+             .unionByName(split.where("not many").select(F.col("meeting").alias("run"), "id")).join(known, "id"))
+    one, two = (small.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "parity")]) for side in ("a", "b"))
     room = 2 * F.floor((1 - least) * F.greatest("size_a", "size_b") + 1e-9) - F.abs(F.col("size_a") - F.col("size_b"))
-    pairs = scratch.write(
-        one.join(two, "run").where(F.col("id_a") < F.col("id_b")).where(unlike <= room)
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "line_pairs")
+    rough = scratch.write(
+        one.join(two, "run").where(F.col("id_a") < F.col("id_b")).where(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= room)
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), room.cast("int").alias("room")).distinct(), "rough_pairs")
+    for side in ("a", "b"):
+        rough = rough.join(distinct.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in PARITY]), side)
+    unlike = reduce(Column.__add__, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in PARITY])
+    pairs = scratch.write(rough.where(unlike <= F.col("room")).select("a", "b"), "line_pairs")
 
     def check(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for a, b in columns:
@@ -290,8 +319,7 @@ def line_links(distinct: DataFrame, scratch: Scratch, *, least: float = 0.8, few
             near[left] = similar(np.concatenate([flat_a, flat_b]), np.concatenate([size_a, size_b]), left, left + len(size_a), least)
             yield pa.array(near)
 
-    crowds = once.where(F.col("n") > few).select("run", F.ceil(F.col("n") / crowd).cast("int").alias("parts"))
-    members = scratch.write(met.drop("n").join(crowds, "run"), "line_crowds")
+    members = split.where("many").select("id", F.col("meeting").alias("crowd"))
     # Words are fetched once, and only those of lines that are compared.
     compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id")).distinct()
     lines = scratch.write(distinct.select("id", "node", "words").join(compared, "id", "left_semi"), "compared_lines")
@@ -300,12 +328,14 @@ def line_links(distinct: DataFrame, scratch: Scratch, *, least: float = 0.8, few
     # The comparison takes long for its bytes, so adaptive execution would give too few tasks to it.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = pairs.repartition(tasks).where(F.arrow_udf(check, "boolean")("words_a", "words_b")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    large = members.groupBy("crowd").count().where(F.col("count") > crowd).select("crowd", F.ceil(F.col("count") / crowd).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    members = (members.join(lines, "id")
-               .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("node", "words", "run", (F.col("part") > F.col("other")).cast("int").alias("own"),
-                       F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    crowded = members.repartition(tasks, "run", "low", "high").groupBy("run", "low", "high").applyInArrow(_link_crowd(least), f"a {NODE}, b {NODE}")
+    halves = (members.join(large, "crowd").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("id", "crowd", (F.col("part") > F.col("other")).cast("int").alias("own"),
+                      F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    whole = members.join(large, "crowd", "left_anti").select("id", "crowd", *[F.lit(0).alias(c) for c in ("own", "low", "high")])
+    crowded = (whole.unionByName(halves).join(lines, "id").drop("id").repartition(tasks, "crowd", "low", "high")
+               .groupBy("crowd", "low", "high").applyInArrow(_link_crowd(least), f"a {NODE}, b {NODE}"))
     return pairs.unionByName(crowded)
 
 

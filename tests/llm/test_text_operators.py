@@ -146,6 +146,21 @@ def test_similar_lines_match_all_pairs(spark, few):
     assert [got[r["id"]] for r in rows] == [int(g != i) for i, g in enumerate(groups(near))]
 
 
+def test_lines_that_quote_one_passage_meet_in_few_crowds(spark):
+    rng = np.random.default_rng(7)
+    # Made up: 300 lines quote one passage at 40 of its runs, and each line has one of two very different lengths.
+    rows = [(run, i, int(60 + 140 * (i % 2))) for run in range(40) for i in range(300) if rng.random() < 0.98]
+    found = lines._split_meetings(spark.createDataFrame(rows, "run long, id long, size int"), 0.8, 64).collect()
+    meetings = {}
+    for r in found:
+        assert r["many"]
+        meetings.setdefault(r["meeting"], set()).add(r["id"])
+    assert all(len({i % 2 for i in ids}) == 1 for ids in meetings.values())
+    assert len(found) < len(rows) / 4
+    met = [{i for run, i, _ in rows if run == k and i % 2 == half} for k in range(40) for half in (0, 1)]
+    assert all(any(ids <= other for other in meetings.values()) for ids in met)
+
+
 def test_edit_similarity_matches_the_full_table():
     rng = np.random.default_rng(5)
     pairs, wanted = [], []
