@@ -27,6 +27,7 @@ NODE = "struct<doc_id: long, line: int>"
 PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
 TILE = 256
 CELLS = 1 << 18
+WORDS = 1 << 21
 FAR = 1 << 29
 
 
@@ -48,6 +49,8 @@ def similar(flat: np.ndarray, size: np.ndarray, x: np.ndarray, y: np.ndarray, le
         at = 0
         while at < len(tried):
             mine = tried[at : at + max(1, CELLS // (2 * int(edits[tried[at]]) + 1))]
+            # All lines compared at once take the room of the longest, which comes last.
+            mine = mine[: max(1, WORDS // (1 + int(size[x[mine[-1]]] + size[y[mine[-1]]])))]
             at += len(mine)
             result[mine] = _within(flat, first, size, x[mine], y[mine], edits[mine])
         order = order[~result[order] & (room[order] > reach)]

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import re
+import tracemalloc
 from importlib.resources import files
 
 import numpy as np
@@ -180,6 +181,18 @@ def test_edit_similarity_matches_the_full_table():
     assert together.tolist() == wanted
 
 
+def test_one_long_line_does_not_widen_the_table_of_all_pairs():
+    size = np.array([4] * 20_000 + [4_000] * 2)
+    flat, first = np.arange(size.sum(), dtype=np.uint32) % 4, np.arange(0, len(size), 2)
+    tracemalloc.start()
+    try:
+        found = lines.similar(flat, size, first, first + 1, 0.8)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.all() and peak < 100e6
+
+
 def test_personal_data(docs, empty):
     field = pii.train_field()
     got = {r["doc_id"]: r for r in pii.personal_data(docs, field).collect()}
